@@ -1,0 +1,24 @@
+"""Where jobs put intermediate tables, checkpoints and archives.
+
+The folder comes from the session's ``spark.checkpoint.dir``, which on a
+cluster names storage every executor can reach.  Each run takes a fresh,
+uniquely named sub-folder, so runs never overwrite each other.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def shared_dir(spark: SparkSession) -> str:
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return base.rstrip("/")
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder path under the shared directory (not created yet)."""
+    return f"{shared_dir(spark)}/topicmill/{name}-{uuid.uuid4().hex[:12]}"
