@@ -18,8 +18,6 @@ applied with a join on exploded tokens instead.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,32 +43,33 @@ MAX_BROADCAST_FORMS = 5_000_000
 
 def lemma_table(lexicon: DataFrame, exceptions: DataFrame,
                 lemma_col: str = "lemma", form_col: str = "form") -> DataFrame:
-    """``(form, lemma)`` for every token whose lemma differs from itself."""
+    """``(form, lemma)`` for every token whose lemma differs from itself.
+
+    One pass over the lexicon emits each entry as its own candidate and every
+    form a suffix rule would turn into it; irregular forms take their listed
+    lemmas instead of suffix candidates.  The shortest candidate per form
+    wins, ties to the alphabetically smallest.
+    """
     lex = lexicon.select(F.col(lemma_col).alias("lemma")).where(F.col("lemma").isNotNull()).distinct()
     exc = (exceptions.select(F.col(form_col).alias("form"), F.col(lemma_col).alias("lemma"))
            .where(F.col("form").isNotNull() & F.col("lemma").isNotNull()))
     exc_forms = exc.select("form").distinct()
 
-    # Suffix candidates, generated backwards from each lemma.
-    by_rule = []
-    for ending, repl in SUFFIX_RULES:
-        stem = (F.substring(F.col("lemma"), 1, F.length("lemma") - len(repl)) if repl
-                else F.col("lemma"))
-        by_rule.append(
-            lex.where(F.col("lemma").endswith(repl) if repl else F.lit(True))
-            .select(F.concat(stem, F.lit(ending)).alias("form"), F.col("lemma"))
-        )
-    suffix = reduce(DataFrame.unionByName, by_rule).join(exc_forms, "form", "left_anti")
-    irregular = exc.join(lex, "lemma", "left_semi").select("form", "lemma")
-    moved = suffix.unionByName(irregular)
-    # A form that is itself a lexicon entry competes with its other candidates.
-    own = (moved.select("form").distinct()
-           .join(lex.withColumnRenamed("lemma", "form"), "form", "left_semi")
-           .select("form", F.col("form").alias("lemma")))
-    best = (moved.unionByName(own)
+    lemma = F.col("lemma")
+    by_rule = [
+        F.when(lemma.endswith(repl) if repl else F.lit(True),
+               F.struct(F.concat(F.substring(lemma, 1, F.length(lemma) - len(repl)) if repl else lemma,
+                                 F.lit(ending)).alias("form"), lemma.alias("lemma")))
+        for ending, repl in SUFFIX_RULES
+    ]
+    suffix = (lex.select(F.explode(F.filter(F.array(*by_rule), lambda c: c.isNotNull())).alias("c"))
+              .select("c.form", "c.lemma")
+              .join(F.broadcast(exc_forms), "form", "left_anti"))
+    irregular = exc.join(F.broadcast(lex), "lemma", "left_semi").select("form", "lemma")
+    own = lex.select(F.col("lemma").alias("form"), F.col("lemma"))
+    best = (suffix.unionByName(irregular).unionByName(own)
             .groupBy("form")
-            .agg(F.min(F.struct(F.length("lemma").alias("n"), F.col("lemma").alias("lemma")))
-                 .alias("best")))
+            .agg(F.min(F.struct(F.length("lemma").alias("n"), F.col("lemma").alias("lemma"))).alias("best")))
     return best.select("form", F.col("best.lemma").alias("lemma")).where(F.col("form") != F.col("lemma"))
 
 
@@ -78,10 +77,9 @@ def lemmatize_column(table: DataFrame, max_forms: int = MAX_BROADCAST_FORMS):
     """A ``Column -> Column`` function applying a ``(form, lemma)`` table, or
     ``None`` when the table is too large to broadcast."""
     spark = table.sparkSession
-    n = table.count()
-    if n > max_forms:
+    rows = table.limit(max_forms + 1).collect()
+    if len(rows) > max_forms:
         return None
-    rows = table.collect()
     forms = [r["form"] for r in rows]
     lemmas = [r["lemma"] for r in rows]
     udf = replace_tokens_udf(spark.sparkContext.broadcast((forms, lemmas)))
