@@ -22,17 +22,20 @@ from pyspark.sql import functions as F
 # Largest dense centre matrix (k x width doubles) that is broadcast.
 MAX_CENTRE_BYTES = 1 << 30
 
-_lookup_cache: dict = {}
+_lookup_cache: list = []
 
 
 def _lookup_arrays(bc):
-    key = bc.id if hasattr(bc, "id") else id(bc)
-    got = _lookup_cache.get(key)
-    if got is None:
-        forms, targets = bc.value
-        got = (pa.array(forms, pa.string()), pa.array(targets, pa.string()))
-        _lookup_cache.clear()
-        _lookup_cache[key] = got
+    """The broadcast lookup lists as Arrow arrays, built once per worker.
+
+    The cache holds the broadcast object itself, so a later broadcast can
+    never be mistaken for it.
+    """
+    if _lookup_cache and _lookup_cache[0] is bc:
+        return _lookup_cache[1]
+    forms, targets = bc.value
+    got = (pa.array(forms, pa.string()), pa.array(targets, pa.string()))
+    _lookup_cache[:] = [bc, got]
     return got
 
 
