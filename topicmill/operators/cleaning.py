@@ -126,7 +126,9 @@ def explode_tokens(cleaned: DataFrame, tokens_col: str = "tokens",
 
 
 def posts_of_user(cleaned: DataFrame, user_id: int) -> DataFrame:
-    """One author's rows; the equality reaches the Parquet scan as a filter."""
+    """One author's rows.  Applied to raw posts or a stored table, the
+    equality reaches the Parquet scan as a pushed filter; cleaning is row by
+    row, so filtering before it gives the same rows."""
     return cleaned.where(F.col("user_id") == F.lit(int(user_id)).cast("bigint"))
 
 

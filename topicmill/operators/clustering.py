@@ -154,11 +154,12 @@ def within_cluster_ss(assigned: DataFrame, centres: DataFrame | None = None,
         total = (stats.join(cross, cluster_col, "left")
                  .agg(F.sum(F.col("q") - F.coalesce(F.col("ss"), F.lit(0.0)) / F.col("n"))).first()[0])
     else:
-        cent = centres.select(F.col("cluster").alias(cluster_col),
-                              F.posexplode("centre").alias("bucket", "c"))
+        # Only non-zero centre entries can meet a row's entries.
+        cent = (centres.select(F.col("cluster").alias(cluster_col), F.posexplode("centre").alias("bucket", "c"))
+                .where(F.col("c") != 0.0))
         dot = (sums.join(cent, [cluster_col, "bucket"])
                .groupBy(cluster_col).agg(F.sum(F.col("s") * F.col("c")).alias("dot")))
-        norms = cent.groupBy(cluster_col).agg(F.sum(F.col("c") * F.col("c")).alias("cc"))
+        norms = centres.select(F.col("cluster").alias(cluster_col), squared_norm("centre").alias("cc"))
         total = (stats.join(dot, cluster_col, "left").join(norms, cluster_col, "left")
                  .agg(F.sum(F.col("q") - 2.0 * F.coalesce(F.col("dot"), F.lit(0.0))
                             + F.col("n") * F.coalesce(F.col("cc"), F.lit(0.0)))).first()[0])

@@ -123,7 +123,9 @@ def explode_tokens(spark, data_dir):
 
 
 def posts_of_user(spark, data_dir, user_id: int = PROFILE_USER):
-    return _posts_of_user(_cleaned(spark, data_dir), user_id)
+    # Cleaning works row by row, so the author filter goes first and reaches the scan.
+    t = _tables(spark, data_dir)
+    return Cleaner(t.lexicon, t.exceptions)(_posts_of_user(t.raw_posts(), user_id))
 
 
 def row_count(spark, data_dir):
