@@ -36,7 +36,9 @@ def test_kmeans_recovers_square(spark):
     centres = sorted(tuple(c) for c in model.clusterCenters())
     assert centres == [(0.0, 1.0), (10.0, 1.0)]
     centres_df = cl.centres_frame(spark, model)
-    assert cl.within_cluster_ss(cl.assign_with_model(model, df), centres_df) == pytest.approx(4.0)
+    assigned = cl.assign_with_model(model, df)
+    assert cl.within_cluster_ss(assigned, centres_df) == pytest.approx(4.0)
+    assert cl.model_wss(model, assigned) == pytest.approx(4.0)
 
 
 def test_kmeans_fewer_distinct_points(spark):

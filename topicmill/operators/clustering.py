@@ -166,6 +166,18 @@ def within_cluster_ss(assigned: DataFrame, centres: DataFrame | None = None,
     return max(float(total or 0.0), 0.0)
 
 
+def model_wss(model, assigned: DataFrame) -> float:
+    """Sum of squared distances of rows to their fitted centres, in one pass.
+
+    Each row's distance to its own centre is computed against the broadcast
+    centre matrix (k x width, size-checked); only the sum leaves the tasks.
+    """
+    centres = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
+    dist = distance_to_cluster(assigned.sparkSession, centres)
+    total = assigned.select(dist.alias("d")).agg(F.sum("d")).first()[0]
+    return max(float(total or 0.0), 0.0)
+
+
 def sweep_k(vectors_table: DataFrame, ks=range(10, 101, 10), algorithm: str = "kmeans",
             max_iter: int = DEFAULT_MAX_ITER, seed: int = DEFAULT_SEED, keep_best: bool = False):
     """Fit once per k and score each fit by silhouette and WSS.
@@ -182,7 +194,7 @@ def sweep_k(vectors_table: DataFrame, ks=range(10, 101, 10), algorithm: str = "k
         model = fit(data, algorithm, int(k), max_iter, seed)
         assigned = assign_with_model(model, data)
         s = silhouette(assigned)
-        w = within_cluster_ss(assigned, centres_frame(spark, model))
+        w = model_wss(model, assigned)
         rows.append((int(k), s, w))
         if keep_best and s is not None and (best is None or s >= best[1]):
             best = (int(k), s, model)
