@@ -40,3 +40,16 @@ def test_table_matches_brute_force(spark, sf001):
     words |= set(table) | set(exceptions) | {w + "s" for w in lexicon}
     for w in words:
         assert table.get(w, w) == _py_lemma(w, lexicon, exceptions), w
+
+
+def test_join_fallback_matches_broadcast(spark, small):
+    lex_df = spark.read.parquet(f"{small}/lexicon.parquet")
+    exc_df = spark.read.parquet(f"{small}/lemma_exceptions.parquet")
+    posts = spark.read.parquet(f"{small}/post_texts.parquet")
+    toks = posts.select("post_id", F.split(F.lower("text"), " ").alias("tokens"))
+    toks = toks.unionByName(spark.createDataFrame([(-1, []), (-2, None)], "post_id long, tokens array<string>"))
+    fast = lemmatize(toks, lex_df, exc_df)
+    slow = lemmatize(toks, lex_df, exc_df, max_forms=0)
+    assert fast.exceptAll(slow).count() == 0 and slow.exceptAll(fast).count() == 0
+    assert slow.where("post_id = -1").first().lemmas == []
+    assert slow.where("post_id = -2").first().lemmas is None

@@ -93,7 +93,8 @@ def _lemmatize_by_join(df: DataFrame, tokens_col: str, out_col: str, table: Data
     looked = (exploded.join(table.withColumnRenamed("form", "_tok"), "_tok", "left")
               .select("_row", "_pos", F.coalesce("lemma", "_tok").alias("_lem")))
     rebuilt = (looked.groupBy("_row")
-               .agg(F.array_sort(F.collect_list(F.struct("_pos", "_lem"))).alias("_pairs"))
+               .agg(F.array_sort(F.collect_list(F.when(F.col("_pos").isNotNull(),
+                                                        F.struct("_pos", "_lem")))).alias("_pairs"))
                .select("_row", F.transform("_pairs", lambda p: p["_lem"]).alias("_lems")))
     out = keyed.join(rebuilt, "_row", "left")
     out = out.withColumn(out_col, F.when(F.col(tokens_col).isNull(), F.lit(None))
