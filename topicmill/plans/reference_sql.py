@@ -34,15 +34,16 @@ NORMALIZED = (
     f"'{MENTION_RE}', '', 'g')), '{PUNCT_RE}', '', 'g'))"
 )
 
-# Token lists of posts with text: split at every separator, trailing empties dropped.
-_TOKENS_CTE = f"""
-posts0 AS (
+def _tokens_cte(text_expr: str, suffix: str = "") -> str:
+    """Token lists of posts with text: split at every separator, trailing empties dropped."""
+    return f"""
+posts0{suffix} AS (
   SELECT row_number() OVER () AS rid, post_id, user_id, text FROM post_texts WHERE text IS NOT NULL
 ),
-pieces AS (
-  SELECT rid, post_id, user_id, string_split_regex({NORMALIZED}, '{SEP_RE}') AS p FROM posts0
+pieces{suffix} AS (
+  SELECT rid, post_id, user_id, string_split_regex({text_expr}, '{SEP_RE}') AS p FROM posts0{suffix}
 ),
-tokens0 AS (
+tokens0{suffix} AS (
   SELECT rid, post_id, user_id,
          CASE WHEN len(p) = 1 THEN p
               ELSE CASE WHEN coalesce(list_position(list_transform(list_reverse(p), lambda x: x <> ''), true), 0) = 0
@@ -50,9 +51,12 @@ tokens0 AS (
                         ELSE list_slice(p, 1, len(p) - list_position(list_transform(list_reverse(p), lambda x: x <> ''), true) + 1)
                    END
          END AS tokens
-  FROM pieces
+  FROM pieces{suffix}
 )"""
 
+
+_TOKENS_CTE = _tokens_cte(NORMALIZED)
+
 _CLEANED_CTE = _TOKENS_CTE + f""",
 lex AS (SELECT DISTINCT lemma FROM lexicon WHERE lemma IS NOT NULL),
 exc AS (SELECT DISTINCT form, lemma FROM lemma_exceptions WHERE form IS NOT NULL AND lemma IS NOT NULL),
@@ -90,6 +94,82 @@ cleaned AS (
   FROM kept GROUP BY rid
 )"""
 
+# 32-bit MurmurHash3 (x86 variant) of each token's UTF-8 bytes, written out
+# in SQL: bytes from the hex form, 32-bit products taken modulo 2^32 in HUGEINT.
+_C1, _C2, _M = 0xCC9E2D51, 0x1B873593, 4294967296
+
+
+def _byte(j: str) -> str:
+    return (f"((instr('0123456789ABCDEF', substr(h, 2*({j})+1, 1)) - 1) * 16"
+            f" + (instr('0123456789ABCDEF', substr(h, 2*({j})+2, 1)) - 1))")
+
+
+def _mul(a: str, c: int) -> str:
+    return f"((({a})::HUGEINT * {c}) % {_M})::BIGINT"
+
+
+def _rotl(x: str, r: int) -> str:
+    return f"(((({x}) << {r}) | (({x}) >> {32 - r})) & 4294967295)"
+
+
+def _mix(k: str) -> str:
+    return _mul(_rotl(_mul(k, _C1), 15), _C2)
+
+
+_BLOCK = "(" + " + ".join(f"({_byte(f'4*i+{b}')}) * {1 << (8 * b)}" for b in range(4)) + ")"
+_STEP = f"((({_rotl('xor(acc, k)', 13)}) * 5 + 3864292196) % {_M})"
+_TAIL = ("(CASE n % 4 WHEN 0 THEN 0 WHEN 1 THEN " + _byte("n - 1")
+         + " WHEN 2 THEN " + _byte("n - 2") + " + " + _byte("n - 1") + " * 256"
+         + " ELSE " + _byte("n - 3") + " + " + _byte("n - 2") + " * 256 + " + _byte("n - 1") + " * 65536 END)")
+
+
+def _hash_cte(vocab: str, width: str, name: str = "bucketed") -> str:
+    """CTEs turning ``vocab(t)`` into ``name(t, bucket)`` for a width expression."""
+    return f"""
+{name}_bytes AS (SELECT t, hex(encode(t)) AS h, octet_length(encode(t)) AS n FROM {vocab}),
+{name}_body AS (
+  SELECT t, n, list_reduce(list_prepend(42::BIGINT, list_transform(range(0, n // 4), lambda i: {_mix(_BLOCK)})),
+                           lambda acc, k: {_STEP}) AS h1, h
+  FROM {name}_bytes
+),
+{name}_tail AS (SELECT t, n, CASE WHEN n % 4 = 0 THEN h1 ELSE xor(h1, {_mix(_TAIL)}) END AS h2 FROM {name}_body),
+{name}_f1 AS (SELECT t, xor(h2, n) AS x FROM {name}_tail),
+{name}_f2 AS (SELECT t, {_mul('xor(x, x >> 16)', 0x85EBCA6B)} AS x FROM {name}_f1),
+{name}_f3 AS (SELECT t, {_mul('xor(x, x >> 13)', 0xC2B2AE35)} AS x FROM {name}_f2),
+{name}_f4 AS (SELECT t, xor(x, x >> 16) AS x FROM {name}_f3),
+{name} AS (
+  SELECT t, ((((CASE WHEN x >= 2147483648 THEN x - 4294967296 ELSE x END) % ({width})) + ({width})) % ({width}))::INTEGER AS bucket
+  FROM {name}_f4
+)"""
+
+
+def _features_cte(rows: str, tokens: str, width: str, min_doc_freq: int) -> str:
+    """From ``rows(rid, <tokens>)``: ``tf``, ``idf`` and ``vec(rid, bucket_ids, tf, weights)``."""
+    return f"""
+vocab AS (SELECT DISTINCT unnest({tokens}) AS t FROM {rows}),
+{_hash_cte("vocab", width)},
+occ AS (SELECT rid, unnest({tokens}) AS t FROM {rows}),
+tf AS (SELECT o.rid, b.bucket, count(*)::DOUBLE AS tf FROM occ o JOIN bucketed b ON b.t = o.t GROUP BY o.rid, b.bucket),
+nrows AS (SELECT count(*) AS n FROM {rows}),
+dfs AS (SELECT bucket, count(*) AS doc_freq FROM tf GROUP BY bucket),
+idf AS (
+  SELECT r.range::INTEGER AS bucket, coalesce(d.doc_freq, 0)::BIGINT AS doc_freq,
+         CASE WHEN coalesce(d.doc_freq, 0) >= {min_doc_freq}
+              THEN ln((nrows.n + 1.0) / (coalesce(d.doc_freq, 0) + 1.0)) ELSE 0.0 END AS idf
+  FROM range({width}) r LEFT JOIN dfs d ON d.bucket = r.range, nrows
+),
+vec AS (
+  SELECT tf.rid, list(tf.bucket ORDER BY tf.bucket) AS bucket_ids, list(tf.tf ORDER BY tf.bucket) AS tf,
+         list(tf.tf * idf.idf ORDER BY tf.bucket) AS weights
+  FROM tf JOIN idf USING (bucket) GROUP BY tf.rid
+)"""
+
+
+_FEATURES_CTE = _CLEANED_CTE + "," + _features_cte("cleaned", "tokens", "8192", 5)
+_FEATURED = "SELECT c.rid, c.post_id, c.user_id, c.tokens, v.bucket_ids, v.tf, v.weights FROM cleaned c JOIN vec v USING (rid)"
+_AUTO_FEATURES_CTE = _CLEANED_CTE + "," + _features_cte("cleaned", "tokens", "(SELECT count(DISTINCT w) FROM kept)", 5)
+_SIZES = "(VALUES (1000), (10000), (100000), (1000000)) s(size)"
+
 STRIP_URLS_SQL = f"SELECT post_id, regexp_replace(text, '{URL_RE}', '', 'g') AS text_out FROM post_texts"
 
 STRIP_MENTIONS_SQL = f"SELECT post_id, regexp_replace(text, '{MENTION_RE}', '', 'g') AS text_out FROM post_texts"
@@ -125,6 +205,56 @@ FORMAT_ARRAY_SQL = (
     f"FROM posts0 p LEFT JOIN cleaned c ON c.rid = p.rid"
 )
 
+HASHED_TF_SQL = f"WITH {_FEATURES_CTE}, f AS ({_FEATURED}) SELECT post_id, user_id, bucket_ids, tf FROM f"
+
+FIT_IDF_SQL = f"WITH {_FEATURES_CTE} SELECT bucket, doc_freq, idf FROM idf"
+
+TFIDF_SQL = f"WITH {_FEATURES_CTE}, f AS ({_FEATURED}) SELECT post_id, user_id, bucket_ids, weights FROM f"
+
+SELECT_FEATURES_SQL = (
+    f"WITH {_FEATURES_CTE}, f AS ({_FEATURED}) SELECT post_id, user_id, tokens, bucket_ids, weights FROM f"
+)
+
+FEATURES_TO_COLUMNS_SQL = (
+    f"WITH {_FEATURES_CTE}, f AS ({_FEATURED}) SELECT post_id, user_id, "
+    + ", ".join(f"coalesce(list_extract(weights, list_position(bucket_ids, {b})), 0.0) AS f_{b}" for b in range(16))
+    + " FROM f"
+)
+
+FEATURIZE_AUTO_WIDTH_SQL = (
+    f"WITH {_AUTO_FEATURES_CTE} SELECT c.post_id, c.user_id, c.tokens, v.bucket_ids, v.weights "
+    f"FROM cleaned c JOIN vec v USING (rid)"
+)
+
+QUICK_FEATURES_SQL = (
+    "WITH " + _tokens_cte("lower(text)") + "," + _features_cte("tokens0", "tokens", "20", 0)
+    + " SELECT p.post_id, coalesce(v.bucket_ids, []::INTEGER[]) AS bucket_ids,"
+    " coalesce(v.weights, []::DOUBLE[]) AS weights FROM tokens0 p LEFT JOIN vec v USING (rid)"
+)
+
+_ORDERED = """ordered AS (
+  SELECT *, md5('1:' || post_id::VARCHAR) AS sort_key,
+         row_number() OVER (ORDER BY md5('1:' || post_id::VARCHAR)) AS pos
+  FROM {rows}
+)"""
+
+SEEDED_SHUFFLE_SQL = (
+    f"WITH {_CLEANED_CTE}, {_ORDERED.format(rows='cleaned')} SELECT post_id, sort_key, pos::BIGINT AS pos FROM ordered"
+)
+
+NESTED_SAMPLES_SQL = (
+    f"WITH {_CLEANED_CTE}, {_ORDERED.format(rows='cleaned')} "
+    f"SELECT s.size::BIGINT AS size, o.post_id, o.user_id, o.tokens FROM ordered o JOIN {_SIZES} ON o.pos <= s.size "
+    f"WHERE s.size <= (SELECT count(*) FROM cleaned)"
+)
+
+FEATURIZE_SLICES_SQL = (
+    f"WITH {_FEATURES_CTE}, f AS ({_FEATURED}), {_ORDERED.format(rows='f')} "
+    f"SELECT 'slice_' || s.size::VARCHAR AS slice, o.post_id, o.user_id, o.tokens, o.bucket_ids, o.weights "
+    f"FROM ordered o JOIN {_SIZES} ON o.pos <= s.size WHERE s.size <= (SELECT count(*) FROM f) "
+    f"UNION ALL SELECT 'complete' AS slice, post_id, user_id, tokens, bucket_ids, weights FROM f"
+)
+
 # Query name -> reference SQL, for the queries the SQL states completely.
 BY_QUERY = {
     "strip_urls": STRIP_URLS_SQL,
@@ -141,4 +271,16 @@ BY_QUERY = {
     "explode_tokens": EXPLODE_TOKENS_SQL,
     "posts_of_user": POSTS_OF_USER_SQL,
     "format_array": FORMAT_ARRAY_SQL,
+    "hashed_tf": HASHED_TF_SQL,
+    "fit_idf": FIT_IDF_SQL,
+    "tfidf": TFIDF_SQL,
+    "select_features": SELECT_FEATURES_SQL,
+    "write_features": SELECT_FEATURES_SQL,
+    "features_to_columns": FEATURES_TO_COLUMNS_SQL,
+    "featurize_auto_width": FEATURIZE_AUTO_WIDTH_SQL,
+    "quick_features": QUICK_FEATURES_SQL,
+    "seeded_shuffle": SEEDED_SHUFFLE_SQL,
+    "nested_samples": NESTED_SAMPLES_SQL,
+    "featurize_slices": FEATURIZE_SLICES_SQL,
+    "write_slices": FEATURIZE_SLICES_SQL,
 }
