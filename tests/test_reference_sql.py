@@ -38,7 +38,7 @@ def folder(request, data_root):
 @pytest.mark.parametrize("name", sorted(BY_QUERY))
 def test_query_matches_sql(spark, folder, name):
     con = duckdb.connect()
-    for t in ("post_texts", "lexicon", "lemma_exceptions"):
+    for t in ("post_texts", "lexicon", "lemma_exceptions", "stream_lines"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     want = con.execute(BY_QUERY[name]).fetchall()
     fn = CATALOG.get(name) or getattr(catalog, name)

@@ -255,6 +255,53 @@ FEATURIZE_SLICES_SQL = (
     f"UNION ALL SELECT 'complete' AS slice, post_id, user_id, tokens, bucket_ids, weights FROM f"
 )
 
+# Feed lines: a post is a JSON object whose "id" is an integer.
+_POSTS_CTE = """
+parsed AS (
+  SELECT seq, value, CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value::JSON END AS j
+  FROM stream_lines
+),
+posts AS (
+  SELECT seq, value, (j ->> '$.id')::BIGINT AS id, j ->> '$.lang' AS lang, j ->> '$.text' AS text,
+         CASE WHEN json_type(j, '$.user') = 'OBJECT' THEN (j ->> '$.user.id')::BIGINT END AS user_id,
+         CASE WHEN json_type(j, '$.user') = 'OBJECT' THEN j ->> '$.user.name' END AS author
+  FROM parsed
+  WHERE j IS NOT NULL AND json_type(j, '$.id') IN ('UBIGINT', 'BIGINT')
+)"""
+
+_KEYWORDS = "['questo', 'della', 'anche', 'perché', 'molto']"
+
+_KEPT = f"""kept AS (
+  SELECT * FROM posts
+  WHERE lang IN ('it') AND text IS NOT NULL
+    AND list_has_any(regexp_split_to_array(lower(text), '[^\\p{{L}}\\p{{Nd}}]+'), {_KEYWORDS})
+)"""
+
+AUTHOR_LINES_SQL = (
+    f"WITH {_POSTS_CTE} SELECT seq, author, text, author || ':: ' || text AS line FROM posts "
+    f"WHERE author IS NOT NULL AND text IS NOT NULL"
+)
+
+POSTS_FROM_STREAM_SQL = f"WITH {_POSTS_CTE} SELECT id AS post_id, user_id, text FROM posts"
+
+FILTER_POST_STREAM_SQL = f"WITH {_POSTS_CTE}, {_KEPT} SELECT seq, id, lang, text, user_id, value FROM kept"
+
+ARCHIVED_LINES_SQL = f"WITH {_POSTS_CTE}, {_KEPT} SELECT value FROM kept"
+
+STREAM_REJECTS_SQL = f"""WITH {_POSTS_CTE},
+classified AS (
+  SELECT l.seq, l.value,
+         CASE WHEN regexp_matches(l.value, '^[\\t\\n\\x{{0B}}\\f\\r \\p{{Z}}]*$') THEN 'blank'
+              WHEN p.j IS NULL THEN 'malformed'
+              WHEN json_exists(p.j, '$.limit') THEN 'limit'
+              WHEN json_exists(p.j, '$.delete') THEN 'delete'
+              WHEN po.seq IS NOT NULL AND po.text IS NULL THEN 'no_text'
+              WHEN po.seq IS NULL THEN 'other'
+         END AS reason
+  FROM stream_lines l JOIN parsed p USING (seq) LEFT JOIN posts po USING (seq)
+)
+SELECT seq, reason, value FROM classified WHERE reason IS NOT NULL"""
+
 # Query name -> reference SQL, for the queries the SQL states completely.
 BY_QUERY = {
     "strip_urls": STRIP_URLS_SQL,
@@ -283,4 +330,10 @@ BY_QUERY = {
     "nested_samples": NESTED_SAMPLES_SQL,
     "featurize_slices": FEATURIZE_SLICES_SQL,
     "write_slices": FEATURIZE_SLICES_SQL,
+    "author_lines": AUTHOR_LINES_SQL,
+    "posts_from_stream": POSTS_FROM_STREAM_SQL,
+    "filter_post_stream": FILTER_POST_STREAM_SQL,
+    "archive_stream": ARCHIVED_LINES_SQL,
+    "mine_stream": ARCHIVED_LINES_SQL,
+    "stream_rejects": STREAM_REJECTS_SQL,
 }
