@@ -27,3 +27,15 @@ def test_nested_samples(spark):
     assert set(by[100]) == set(order[:100])
     again = sp.nested_samples(df.repartition(5), [100]).collect()
     assert {r.post_id for r in again} == set(by[100])
+
+
+def test_hot_key_copies_keep_exact_positions(spark):
+    # one post copied over a third of the rows, the rest distinct
+    rows = [(42, "hot")] * 1000 + [(i, "x") for i in range(1000, 3000)]
+    df = spark.createDataFrame(rows, "post_id long, text string").repartition(6)
+    got = sp.seeded_shuffle(df).collect()
+    assert sorted(r.pos for r in got) == list(range(1, 3001))
+    ordered = [r.sort_key for r in sorted(got, key=lambda r: r.pos)]
+    assert ordered == sorted(ordered)
+    sample = sp.nested_samples(df, [1500]).collect()
+    assert len(sample) == 1500

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from ..functions.batch import MAX_CENTRE_BYTES, distance_to_cluster, nearest_centre
 from ..functions.vectors import squared_norm
+from ..plans.workspace import stable
 
 DEFAULT_K = 10
 DEFAULT_MAX_ITER = 20
@@ -188,7 +189,7 @@ def sweep_k(vectors_table: DataFrame, ks=range(10, 101, 10), algorithm: str = "k
     far is kept, so memory does not grow with the number of k values).
     """
     spark = vectors_table.sparkSession
-    data = vectors_table.persist()
+    data = stable(vectors_table)
     rows, best = [], None
     for k in ks:
         model = fit(data, algorithm, int(k), max_iter, seed)
@@ -226,7 +227,7 @@ def lloyd_from_first_rows(table: DataFrame, k: int = DEFAULT_K, max_iter: int =
     centre of the row's cluster).
     """
     spark = table.sparkSession
-    data = table.select("post_id", "user_id", "bucket_ids", "weights").persist()
+    data = stable(table.select("post_id", "user_id", "bucket_ids", "weights"))
     if width is None:
         width = int(data.select(F.max(F.array_max("bucket_ids"))).first()[0] or 0) + 1
     firsts = (data.select(key).distinct().orderBy(key).limit(int(k))

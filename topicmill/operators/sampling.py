@@ -40,8 +40,11 @@ def with_positions(df: DataFrame, order_col, pos_col: str = "pos",
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [order_col] if isinstance(order_col, str) else list(order_col)
-    ordered = (df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
-               .withColumn("_mid", F.monotonically_increasing_id()))
+    # The input row id breaks ties, so many copies of one key (which share a
+    # hash) can still be split over several range partitions.
+    keyed = df.withColumn("_tie", F.monotonically_increasing_id())
+    ordered = (keyed.repartitionByRange(n_parts, *order, "_tie").sortWithinPartitions(*order, "_tie")
+               .drop("_tie").withColumn("_mid", F.monotonically_increasing_id()))
     ordered = ordered.withColumn("_part", F.shiftrightunsigned("_mid", 33)).persist()
     counts = ordered.groupBy("_part").agg(F.count("*").alias("_n"))
     # One row per partition: a single-partition window is bounded by the partition count.

@@ -24,8 +24,10 @@ def featurize_posts(posts: DataFrame, lexicon: DataFrame, exceptions: DataFrame,
                     width: int | None = ft.DEFAULT_WIDTH, min_doc_freq: int = ft.DEFAULT_MIN_DOC_FREQ,
                     auto_width: bool = False) -> ft.FeatureSet:
     """Clean and featurise; ``auto_width`` sizes the vector to the vocabulary."""
-    cleaned = Cleaner(lexicon, exceptions)(posts).persist()
+    cleaned = Cleaner(lexicon, exceptions)(posts)
     if auto_width:
+        # Two passes over the cleaned rows: one to size the vector, one to hash.
+        cleaned = cleaned.persist()
         width = int(ft.vocabulary_size(cleaned).first()["n_terms"]) or 1
     return ft.featurize(cleaned, width, min_doc_freq)
 

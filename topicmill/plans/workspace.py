@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -22,3 +22,15 @@ def shared_dir(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the shared directory (not created yet)."""
     return f"{shared_dir(spark)}/topicmill/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stable(df: DataFrame) -> DataFrame:
+    """Materialise a table that many later jobs read.
+
+    With a checkpoint folder set, the rows are written there and the lineage
+    is cut, so a lost executor costs a re-read rather than a recomputation of
+    everything upstream; without one they are persisted (memory, then disk).
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist()
