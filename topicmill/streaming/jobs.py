@@ -7,6 +7,9 @@ final tables then hold each input line's result once.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.feature import HashingTF, IDFModel
 from pyspark.sql import DataFrame, SparkSession
@@ -21,14 +24,16 @@ def mine(lines: DataFrame, archive_path: str, checkpoint: str, keywords=feed.DEF
          manifest_path: str | None = None) -> DataFrame:
     """Filter a feed and archive the kept raw lines as gzip JSON lines.
 
-    Runs everything available, then writes the manifest (one row per
-    committed file) beside the archive and returns the archived lines.
+    Runs everything available, then publishes the manifest (one row per
+    committed file) as a new snapshot folder under ``manifest_path`` and
+    returns the archived lines.  Earlier snapshots are left as they are.
     """
     spark = lines.sparkSession
     feed.archive_lines(feed.filter_posts(lines, keywords, languages), archive_path, checkpoint, max_records)
     manifest = feed.archive_manifest(spark, archive_path)
     if manifest_path:
-        manifest.write.mode("overwrite").parquet(manifest_path)
+        stamp = time.strftime("%Y%m%dT%H%M%SZ", time.gmtime())
+        manifest.write.mode("errorifexists").parquet(f"{manifest_path}/{stamp}-{uuid.uuid4().hex[:8]}")
     return feed.read_archive(spark, archive_path)
 
 
@@ -41,11 +46,13 @@ def clean_stream(lines: DataFrame, cleaner: Cleaner, table_path: str, checkpoint
 
 
 def save_topic_model(fitted_idf: IDFModel, kmeans_model, width: int, folder: str) -> None:
-    """Save the IDF and k-means models of a batch fit for streaming use."""
-    fitted_idf.write().overwrite().save(f"{folder}/idf")
-    kmeans_model.write().overwrite().save(f"{folder}/kmeans")
+    """Save the IDF and k-means models of a batch fit for streaming use.
+
+    ``folder`` must not exist yet; nothing is overwritten."""
+    fitted_idf.write().save(f"{folder}/idf")
+    kmeans_model.write().save(f"{folder}/kmeans")
     spark = SparkSession.getActiveSession()
-    spark.createDataFrame([(int(width),)], "width int").write.mode("overwrite").parquet(f"{folder}/width")
+    spark.createDataFrame([(int(width),)], "width int").write.mode("errorifexists").parquet(f"{folder}/width")
 
 
 def assign_stream(lines: DataFrame, cleaner: Cleaner, model_folder: str, table_path: str,
