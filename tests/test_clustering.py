@@ -93,3 +93,71 @@ def test_fixed_start_lloyd_matches_numpy(spark):
     for i in range(len(pts)):
         assert got[i][0] == assign[i]
         assert got[i][1] == pytest.approx(((X[i] - C[assign[i]]) ** 2).sum(), abs=1e-9)
+
+
+def _dense_features(spark, folder):
+    from topicmill.plans import catalog
+    fs = catalog._features(spark, folder)
+    rows = fs.table().collect()
+    X = np.zeros((len(rows), fs.width))
+    for i, r in enumerate(rows):
+        X[i, r.bucket_ids] = r.weights
+    return fs, rows, X
+
+
+def test_silhouette_brute_force_on_table(spark, small):
+    import pyspark.sql.functions as F
+    from topicmill.operators import features as ft
+    fs, rows, X = _dense_features(spark, small)
+    labels = np.array([r.post_id % 12 for r in rows])
+    sq = (X * X).sum(1)
+    D = np.maximum(sq[:, None] + sq[None, :] - 2 * X @ X.T, 0.0)
+    s = np.zeros(len(rows))
+    for i in range(len(rows)):
+        own = labels == labels[i]
+        if own.sum() == 1:
+            continue
+        a = D[i, own].sum() / (own.sum() - 1)
+        b = min(D[i, labels == c].mean() for c in set(labels) if c != labels[i])
+        s[i] = 0.0 if a == b else (1 - a / b if a < b else b / a - 1)
+    table = fs.table().withColumn("cluster", F.pmod("post_id", F.lit(12)).cast("int"))
+    got = cl.silhouette(ft.feature_vectors(table, fs.width))
+    assert got == pytest.approx(s.mean(), abs=1e-6)
+
+
+def test_fixed_start_on_table(spark, small):
+    fs, rows, X = _dense_features(spark, small)
+    ids = np.array([r.post_id for r in rows])
+    firsts = sorted(set(ids.tolist()))[:10]
+    C = np.array([X[np.where(ids == p)[0][0]] for p in firsts])
+    assign = None
+    for _ in range(20):
+        d = (X * X).sum(1)[:, None] - 2 * X @ C.T + (C * C).sum(1)[None, :]
+        new = d.argmin(1)
+        changed = assign is None or (new != assign).any()
+        assign = new
+        for j in range(len(C)):
+            if (assign == j).any():
+                C[j] = X[assign == j].mean(0)
+        if not changed:
+            break
+    got = cl.lloyd_from_first_rows(fs.table(), k=10, width=fs.width).collect()
+    want = {}
+    for i, p in enumerate(ids):
+        want.setdefault(p, set()).add((int(assign[i]), round(float(((X[i] - C[assign[i]]) ** 2).sum()), 6)))
+    for r in got:
+        assert (r.cluster, round(r.distance, 6)) in want[r.post_id]
+
+
+def test_fitted_kmeans_assigns_nearest(spark, small):
+    from topicmill.operators import features as ft
+    fs, rows, X = _dense_features(spark, small)
+    vectors = ft.feature_vectors(fs.table(), fs.width)
+    model = cl.fit_kmeans(vectors)
+    C = np.array(model.clusterCenters())
+    assert 1 <= len(C) <= 10 and (C >= 0).all()
+    got = {r.post_id: r.cluster for r in cl.assign_with_model(model, vectors).collect()}
+    d = (X * X).sum(1)[:, None] - 2 * X @ C.T + (C * C).sum(1)[None, :]
+    for i, r in enumerate(rows):
+        best = d[i].min()
+        assert d[i, got[r.post_id]] <= best + 1e-9 * max(1.0, abs(best))
