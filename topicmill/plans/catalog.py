@@ -242,10 +242,14 @@ def kmeans_fixed_start(spark, data_dir):
 
 def kmeans_scaling_benchmark(spark, data_dir):
     root = new_folder(spark, "slices")
-    table = _features(spark, data_dir).table().persist()
+    fs = _features(spark, data_dir)
+    table = fs.table().persist()
     n = table.count()
     names = store.write_slices(sp.nested_samples(table, sp.DEFAULT_SIZES, n_rows=n), table, root)
-    result, _ = jobs.kmeans_scaling(spark, root, names, k=100)
+    result, seconds = jobs.kmeans_scaling(spark, root, names, k=100, width=fs.width)
+    # The fit times go beside the slices, as a small table of their own.
+    spark.createDataFrame(sorted(seconds.items()), "slice string, fit_seconds double") \
+        .write.mode("errorifexists").parquet(f"{root}/fit_times")
     return result
 
 

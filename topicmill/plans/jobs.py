@@ -109,16 +109,18 @@ def profile_user(spark: SparkSession, assignments_path: str, user_id: int, n: in
 
 
 def kmeans_scaling(spark: SparkSession, slices_root: str, names, k: int = 100,
-                   max_iter: int = cl.DEFAULT_MAX_ITER, seed: int = cl.DEFAULT_SEED):
+                   max_iter: int = cl.DEFAULT_MAX_ITER, seed: int = cl.DEFAULT_SEED,
+                   width: int | None = None):
     """Fit k-means separately on each slice; return ``(table, seconds)``.
 
     The table holds ``slice, n_rows, k, n_clusters, wss``; ``seconds`` maps
-    each slice to its wall-clock fit time.
+    each slice to its wall-clock fit time.  ``width`` is the feature width
+    the slices were written with (read from the data when not given).
     """
     rows, seconds = [], {}
     for name in names:
         table = spark.read.parquet(f"{slices_root}/{name}")
-        vectors = ft.feature_vectors(table, ft.infer_width(table)).persist()
+        vectors = ft.feature_vectors(table, width or ft.infer_width(table)).persist()
         n_rows = vectors.count()
         t0 = time.perf_counter()
         model = cl.fit(vectors, "kmeans", k, max_iter, seed)
