@@ -34,17 +34,18 @@ NORMALIZED = (
     f"'{MENTION_RE}', '', 'g')), '{PUNCT_RE}', '', 'g'))"
 )
 
-def _tokens_cte(text_expr: str, suffix: str = "") -> str:
+def _tokens_cte(text_expr: str, suffix: str = "", source: str = "post_texts",
+                keys: str = "post_id, user_id") -> str:
     """Token lists of posts with text: split at every separator, trailing empties dropped."""
     return f"""
 posts0{suffix} AS (
-  SELECT row_number() OVER () AS rid, post_id, user_id, text FROM post_texts WHERE text IS NOT NULL
+  SELECT row_number() OVER () AS rid, {keys}, text FROM {source} WHERE text IS NOT NULL
 ),
 pieces{suffix} AS (
-  SELECT rid, post_id, user_id, string_split_regex({text_expr}, '{SEP_RE}') AS p FROM posts0{suffix}
+  SELECT rid, {keys}, string_split_regex({text_expr}, '{SEP_RE}') AS p FROM posts0{suffix}
 ),
 tokens0{suffix} AS (
-  SELECT rid, post_id, user_id,
+  SELECT rid, {keys},
          CASE WHEN len(p) = 1 THEN p
               ELSE CASE WHEN coalesce(list_position(list_transform(list_reverse(p), lambda x: x <> ''), true), 0) = 0
                         THEN []::VARCHAR[]
@@ -57,13 +58,17 @@ tokens0{suffix} AS (
 
 _TOKENS_CTE = _tokens_cte(NORMALIZED)
 
-_CLEANED_CTE = _TOKENS_CTE + f""",
+def _cleaned_cte(tokens_cte: str, keys=("post_id", "user_id")) -> str:
+    """Content-token lists per post row, from a token CTE with the given key columns."""
+    key_list = ", ".join(keys)
+    key_values = ", ".join(f"any_value({k}) AS {k}" for k in keys)
+    return tokens_cte + f""",
 lex AS (SELECT DISTINCT lemma FROM lexicon WHERE lemma IS NOT NULL),
 exc AS (SELECT DISTINCT form, lemma FROM lemma_exceptions WHERE form IS NOT NULL AND lemma IS NOT NULL),
 rules(ending, repl) AS (VALUES ('s', ''), ('ses', 's'), ('ves', 'f'), ('xes', 'x'), ('zes', 'z'),
                                ('ches', 'ch'), ('shes', 'sh'), ('men', 'man'), ('ies', 'y')),
 occurrences AS (
-  SELECT rid, post_id, user_id, unnest(tokens) AS t, unnest(generate_series(1, len(tokens))) AS pos
+  SELECT rid, {key_list}, unnest(tokens) AS t, unnest(generate_series(1, len(tokens))) AS pos
   FROM tokens0 WHERE len(tokens) > 0
 ),
 distinct_tokens AS (SELECT DISTINCT t FROM occurrences),
@@ -81,7 +86,7 @@ best AS (
   FROM candidates WHERE c IN (SELECT lemma FROM lex) GROUP BY t
 ),
 lemmatized AS (
-  SELECT o.rid, o.post_id, o.user_id, o.pos, coalesce(b.lemma, o.t) AS w
+  SELECT o.rid, {', '.join('o.' + k for k in keys)}, o.pos, coalesce(b.lemma, o.t) AS w
   FROM occurrences o LEFT JOIN best b ON b.t = o.t
 ),
 kept AS (
@@ -90,10 +95,13 @@ kept AS (
     AND length(w) >= 5 AND NOT regexp_matches(w, '^\\p{{Nd}}')
 ),
 cleaned AS (
-  SELECT rid, any_value(post_id) AS post_id, any_value(user_id) AS user_id, list(w ORDER BY pos) AS tokens
+  SELECT rid, {key_values}, list(w ORDER BY pos) AS tokens
   FROM kept GROUP BY rid
 )"""
 
+
+_CLEANED_CTE = _cleaned_cte(_TOKENS_CTE)
+
 # 32-bit MurmurHash3 (x86 variant) of each token's UTF-8 bytes, written out
 # in SQL: bytes from the hex form, 32-bit products taken modulo 2^32 in HUGEINT.
 _C1, _C2, _M = 0xCC9E2D51, 0x1B873593, 4294967296
@@ -277,6 +285,12 @@ _KEPT = f"""kept AS (
     AND list_has_any(regexp_split_to_array(lower(text), '[^\\p{{L}}\\p{{Nd}}]+'), {_KEYWORDS})
 )"""
 
+STREAM_CLEAN_TOKENS_SQL = (
+    "WITH " + _POSTS_CTE + "," + _cleaned_cte(_tokens_cte(NORMALIZED, source="posts", keys="seq, id, user_id"),
+                                              keys=("seq", "id", "user_id"))
+    + " SELECT seq, id, user_id, tokens FROM cleaned"
+)
+
 AUTHOR_LINES_SQL = (
     f"WITH {_POSTS_CTE} SELECT seq, author, text, author || ':: ' || text AS line FROM posts "
     f"WHERE author IS NOT NULL AND text IS NOT NULL"
@@ -336,4 +350,5 @@ BY_QUERY = {
     "archive_stream": ARCHIVED_LINES_SQL,
     "mine_stream": ARCHIVED_LINES_SQL,
     "stream_rejects": STREAM_REJECTS_SQL,
+    "stream_clean_tokens": STREAM_CLEAN_TOKENS_SQL,
 }
