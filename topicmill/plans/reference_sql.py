@@ -316,6 +316,19 @@ classified AS (
 )
 SELECT seq, reason, value FROM classified WHERE reason IS NOT NULL"""
 
+LOWERCASE_SQL = "SELECT post_id, lower(text) AS text_out FROM post_texts"
+
+LEMMATIZE_SQL = (
+    f"WITH {_CLEANED_CTE}, lem AS (SELECT rid, any_value(post_id) AS post_id, any_value(user_id) AS user_id, "
+    f"list(w ORDER BY pos) AS lemmas FROM lemmatized GROUP BY rid) SELECT post_id, user_id, lemmas FROM lem"
+)
+
+REMOVE_STOPWORDS_SQL = (
+    f"WITH {_CLEANED_CTE}, ws AS (SELECT rid, any_value(post_id) AS post_id, any_value(user_id) AS user_id, "
+    f"list(w ORDER BY pos) AS words FROM lemmatized WHERE lower(w) NOT IN ({_sql_list(_stop_words())}) "
+    f"GROUP BY rid) SELECT post_id, user_id, words FROM ws"
+)
+
 # Query name -> reference SQL, for the queries the SQL states completely.
 BY_QUERY = {
     "strip_urls": STRIP_URLS_SQL,
@@ -351,4 +364,7 @@ BY_QUERY = {
     "mine_stream": ARCHIVED_LINES_SQL,
     "stream_rejects": STREAM_REJECTS_SQL,
     "stream_clean_tokens": STREAM_CLEAN_TOKENS_SQL,
+    "lowercase": LOWERCASE_SQL,
+    "lemmatize": LEMMATIZE_SQL,
+    "remove_stopwords": REMOVE_STOPWORDS_SQL,
 }
