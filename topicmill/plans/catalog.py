@@ -203,12 +203,17 @@ def nested_samples(spark, data_dir, sizes=sp.DEFAULT_SIZES):
 
 # --- clustering ---------------------------------------------------------------
 
+def _fit_input(spark, data_dir) -> DataFrame:
+    """Only the vector column, straight from the IDF model, for fitting."""
+    return _features(spark, data_dir).vectors.select("features").persist()
+
+
 def fit_kmeans(spark, data_dir):
-    return cl.centres_frame(spark, cl.fit_kmeans(_feature_vectors(spark, data_dir)))
+    return cl.centres_frame(spark, cl.fit_kmeans(_fit_input(spark, data_dir)))
 
 
 def fit_bisecting_kmeans(spark, data_dir):
-    return cl.centres_frame(spark, cl.fit_bisecting_kmeans(_feature_vectors(spark, data_dir)))
+    return cl.centres_frame(spark, cl.fit_bisecting_kmeans(_fit_input(spark, data_dir)))
 
 
 def _cluster_job(spark, data_dir, algorithm):
