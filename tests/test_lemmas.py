@@ -53,3 +53,10 @@ def test_join_fallback_matches_broadcast(spark, small):
     assert fast.exceptAll(slow).count() == 0 and slow.exceptAll(fast).count() == 0
     assert slow.where("post_id = -1").first().lemmas == []
     assert slow.where("post_id = -2").first().lemmas is None
+
+
+def test_empty_word_lists_leave_tokens(spark):
+    lex = spark.createDataFrame([], "lemma string")
+    exc = spark.createDataFrame([], "form string, lemma string")
+    df = spark.createDataFrame([(["cats", "", "geese"],)], "tokens array<string>")
+    assert lemmatize(df, lex, exc).first().lemmas == ["cats", "", "geese"]
