@@ -129,9 +129,15 @@ def mean_centres(assigned: DataFrame, cluster_col: str = "cluster", width: int |
     return spark.createDataFrame(sorted(out), schema)
 
 
-def silhouette(assigned: DataFrame, features_col: str = "features", cluster_col: str = "cluster"):
-    """Mean silhouette under squared Euclidean distance; ``None`` with one cluster."""
-    n_clusters = assigned.select(cluster_col).distinct().limit(2).count()
+def silhouette(assigned: DataFrame, features_col: str = "features", cluster_col: str = "cluster",
+               known_clusters: int | None = None):
+    """Mean silhouette under squared Euclidean distance; ``None`` with one cluster.
+
+    ``known_clusters``, when the caller already counted the clusters in use,
+    saves the pass that checks for a single cluster.
+    """
+    n_clusters = (known_clusters if known_clusters is not None
+                  else assigned.select(cluster_col).distinct().limit(2).count())
     if n_clusters < 2:
         return None
     evaluator = ClusteringEvaluator(featuresCol=features_col, predictionCol=cluster_col,
@@ -173,10 +179,16 @@ def model_wss(model, assigned: DataFrame) -> float:
     Each row's distance to its own centre is computed against the broadcast
     centre matrix (k x width, size-checked); only the sum leaves the tasks.
     """
+    return wss_and_used(model, assigned)[0]
+
+
+def wss_and_used(model, assigned: DataFrame, cluster_col: str = "cluster"):
+    """``(wss, number of clusters holding rows)`` of a fitted model, in one pass."""
     centres = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
-    dist = distance_to_cluster(assigned.sparkSession, centres)
-    total = assigned.select(dist.alias("d")).agg(F.sum("d")).first()[0]
-    return max(float(total or 0.0), 0.0)
+    dist = distance_to_cluster(assigned.sparkSession, centres, cluster=cluster_col)
+    got = (assigned.select(dist.alias("d"), F.col(cluster_col).alias("c"))
+           .agg(F.sum("d").alias("wss"), F.count_distinct("c").alias("used")).first())
+    return max(float(got["wss"] or 0.0), 0.0), int(got["used"])
 
 
 def sweep_k(vectors_table: DataFrame, ks=range(10, 101, 10), algorithm: str = "kmeans",
@@ -194,8 +206,8 @@ def sweep_k(vectors_table: DataFrame, ks=range(10, 101, 10), algorithm: str = "k
     for k in ks:
         model = fit(data, algorithm, int(k), max_iter, seed)
         assigned = assign_with_model(model, data)
-        s = silhouette(assigned)
-        w = model_wss(model, assigned)
+        w, used = wss_and_used(model, assigned)
+        s = silhouette(assigned, known_clusters=used)
         rows.append((int(k), s, w))
         if keep_best and s is not None and (best is None or s >= best[1]):
             best = (int(k), s, model)

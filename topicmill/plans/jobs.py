@@ -126,8 +126,7 @@ def kmeans_scaling(spark: SparkSession, slices_root: str, names, k: int = 100,
         model = cl.fit(vectors, "kmeans", k, max_iter, seed)
         seconds[name] = time.perf_counter() - t0
         assigned = cl.assign_with_model(model, vectors)
-        n_clusters = assigned.select("cluster").distinct().count()
-        wss = cl.model_wss(model, assigned)
+        wss, n_clusters = cl.wss_and_used(model, assigned)
         rows.append((name, int(n_rows), int(k), int(n_clusters), float(wss)))
         vectors.unpersist()
     table = spark.createDataFrame(rows, "slice string, n_rows bigint, k int, n_clusters int, wss double")
