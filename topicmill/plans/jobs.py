@@ -6,8 +6,6 @@ inputs, writes its outputs and returns what it wrote as DataFrames.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,9 +120,7 @@ def kmeans_scaling(spark: SparkSession, slices_root: str, names, k: int = 100,
         table = spark.read.parquet(f"{slices_root}/{name}")
         vectors = ft.feature_vectors(table, width or ft.infer_width(table)).persist()
         n_rows = vectors.count()
-        t0 = time.perf_counter()
-        model = cl.fit(vectors, "kmeans", k, max_iter, seed)
-        seconds[name] = time.perf_counter() - t0
+        model, seconds[name] = cl.timed_fit(vectors, "kmeans", k, max_iter, seed)
         assigned = cl.assign_with_model(model, vectors)
         wss, n_clusters = cl.wss_and_used(model, assigned)
         rows.append((name, int(n_rows), int(k), int(n_clusters), float(wss)))
