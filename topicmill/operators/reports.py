@@ -2,9 +2,10 @@
 
 All counts are one grouped aggregation with map-side partial counts, so a
 hot author or a dominant cluster is combined inside each task before the
-shuffle.  Rankings use a window over the already aggregated rows (at most
-one row per (cluster, token) or (author, cluster)); with a top-n limit Spark
-plans a per-group limit before the window.
+shuffle.  Rankings work on the already aggregated rows (at most one row per
+(cluster, token) or (author, cluster)): with a top-n limit a window with
+Spark's per-group limit before the shuffle; for a full ranking of terms,
+positions numbered across range partitions.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .sampling import with_positions
+
 
 def cluster_terms(assigned: DataFrame, top_n: int | None = None, tokens_col: str = "tokens",
                   cluster_col: str = "cluster") -> DataFrame:
@@ -24,10 +27,19 @@ def cluster_terms(assigned: DataFrame, top_n: int | None = None, tokens_col: str
     counts = (assigned.select(F.col(cluster_col).cast("int").alias("cluster"),
                               F.explode(tokens_col).alias("token"))
               .groupBy("cluster", "token").agg(F.count("*").alias("n")))
-    w = Window.partitionBy("cluster").orderBy(F.desc("n"), F.asc("token"))
-    ranked = counts.withColumn("rank", F.row_number().over(w))
     if top_n is not None:
-        ranked = ranked.where(F.col("rank") <= int(top_n))
+        # Spark limits each cluster to top_n rows before and after the shuffle.
+        w = Window.partitionBy("cluster").orderBy(F.desc("n"), F.asc("token"))
+        ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= int(top_n))
+    else:
+        # Every row is ranked: number all rows in (cluster, n desc, token)
+        # order across range partitions, so a cluster with a huge vocabulary
+        # is spread over many tasks; a cluster's rank is its offset from the
+        # cluster's first position (one row per cluster).
+        ordered = with_positions(counts.withColumn("_neg", -F.col("n")), ["cluster", "_neg", "token"], "_pos")
+        first = ordered.groupBy("cluster").agg(F.min("_pos").alias("_first"))
+        ranked = (ordered.join(F.broadcast(first), "cluster")
+                  .withColumn("rank", F.col("_pos") - F.col("_first") + 1))
     return ranked.select("cluster", "token", F.col("n").cast("bigint").alias("n"), F.col("rank").cast("int"))
 
 
