@@ -38,6 +38,9 @@ def test_cleaning_has_one_python_step_and_no_shuffle(spark, small):
 
 def test_term_counts_single_scan(spark, small):
     t = PostTables(spark, small)
-    assigned = Cleaner(t.lexicon, t.exceptions)(t.raw_posts()).withColumn("cluster", F.lit(0))
-    plan = _plan(rp.cluster_terms(assigned))
-    assert plan.count("FileScan parquet") == 1 or plan.count("Scan parquet") == 1
+    assigned = Cleaner(t.lexicon, t.exceptions)(t.raw_posts()).withColumn("cluster", F.pmod("post_id", F.lit(3)))
+    top = _plan(rp.cluster_terms(assigned, top_n=10))
+    assert top.count("FileScan parquet") == 1
+    assert "WindowGroupLimit" in top
+    full = _plan(rp.cluster_terms(assigned))
+    assert "windowspecdefinition(cluster" not in full and "rangepartitioning" in full
