@@ -46,6 +46,18 @@ def test_query_matches_sql(spark, folder, name):
     assert _bag(got) == _bag(want)
 
 
+def test_posts_of_user_matches_sql(spark, folder):
+    from topicmill.plans.reference_sql import posts_of_user_sql
+    con = duckdb.connect()
+    for t in ("post_texts", "lexicon", "lemma_exceptions"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    user = con.execute("SELECT user_id FROM post_texts WHERE user_id IS NOT NULL "
+                       "GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1").fetchall()[0][0]
+    want = con.execute(posts_of_user_sql(user)).fetchall()
+    got = [tuple(r) for r in catalog.posts_of_user(spark, folder, user).collect()]
+    assert _bag(got) == _bag(want) and len(got) > 0
+
+
 def test_stop_lists_are_sparks(spark):
     from importlib import resources
 

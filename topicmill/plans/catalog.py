@@ -29,7 +29,6 @@ from ..streaming import jobs as sj
 from . import jobs
 from .workspace import new_folder
 
-PROFILE_USER = 7204551919
 FEATURE_BUCKETS = tuple(range(16))
 
 
@@ -122,7 +121,7 @@ def explode_tokens(spark, data_dir):
     return _explode(_cleaned(spark, data_dir))
 
 
-def posts_of_user(spark, data_dir, user_id: int = PROFILE_USER):
+def posts_of_user(spark, data_dir, user_id: int):
     # Cleaning works row by row, so the author filter goes first and reaches the scan.
     t = _tables(spark, data_dir)
     return Cleaner(t.lexicon, t.exceptions)(_posts_of_user(t.raw_posts(), user_id))

@@ -205,7 +205,11 @@ EXPLODE_TOKENS_SQL = (
     f"unnest(tokens) AS token FROM cleaned"
 )
 
-POSTS_OF_USER_SQL = f"WITH {_CLEANED_CTE} SELECT post_id, user_id, tokens FROM cleaned WHERE user_id = 7204551919"
+
+
+def posts_of_user_sql(user_id: int) -> str:
+    """One author's cleaned posts."""
+    return f"WITH {_CLEANED_CTE} SELECT post_id, user_id, tokens FROM cleaned WHERE user_id = {int(user_id)}"
 
 FORMAT_ARRAY_SQL = (
     f"WITH {_CLEANED_CTE} SELECT p.post_id, "
@@ -343,7 +347,6 @@ BY_QUERY = {
     "row_count": ROW_COUNT_SQL,
     "vocabulary_size": VOCABULARY_SIZE_SQL,
     "explode_tokens": EXPLODE_TOKENS_SQL,
-    "posts_of_user": POSTS_OF_USER_SQL,
     "format_array": FORMAT_ARRAY_SQL,
     "hashed_tf": HASHED_TF_SQL,
     "fit_idf": FIT_IDF_SQL,
