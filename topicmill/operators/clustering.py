@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.batch import MAX_CENTRE_BYTES, distance_to_cluster, nearest_centre
+from ..functions.batch import (MAX_CENTRE_BYTES, broadcast_centres, distance_to_cluster, nearest_centre,
+                               nearest_centre_udf)
 from ..functions.vectors import squared_norm
 from ..plans.workspace import stable
 
@@ -249,14 +250,22 @@ def lloyd_from_first_rows(table: DataFrame, k: int = DEFAULT_K, max_iter: int =
         centres[j, r["bucket_ids"]] = r["weights"]
     previous = None
     assigned = None
+    shipped: list = []
     for _ in range(int(max_iter)):
-        near = nearest_centre(spark, centres, previous=previous)
+        bc_now = broadcast_centres(spark, centres)
+        bc_prev = broadcast_centres(spark, previous) if previous is not None else None
+        near = nearest_centre_udf(bc_now, bc_prev)(F.col("bucket_ids"), F.col("weights"))
         step = data.withColumn("_near", near).select(
             "post_id", "user_id", "bucket_ids", "weights",
             F.col("_near.cluster").alias("cluster"), F.col("_near.changed").alias("changed")).persist()
         if assigned is not None:
             assigned.unpersist()
         assigned = step
+        # Earlier iterations' centres are no longer needed on the executors
+        # (they are fetched again only if a cached partition is recomputed).
+        for old in shipped:
+            old.unpersist()
+        shipped = [b for b in (bc_now, bc_prev) if b is not None]
         counts = {r["cluster"]: (r["n"], r["changed"]) for r in
                   assigned.groupBy("cluster").agg(F.count("*").alias("n"),
                                                   F.sum(F.col("changed").cast("long")).alias("changed")).collect()}
