@@ -36,3 +36,25 @@ def test_stream_cleaning_equals_batch(spark, small):
     assert streamed.exceptAll(batch).count() == 0
     assert batch.exceptAll(streamed).count() == 0
     assert streamed.count() > 0
+
+
+def test_frequent_terms_stream_matches_batch(spark, small, scratch):
+    import os
+
+    from topicmill.operators.sketches import top_from_summaries
+    from topicmill.streaming.jobs import frequent_terms_stream
+
+    t = PostTables(spark, small)
+    cleaner = Cleaner(t.lexicon, t.exceptions)
+    lines = spark.read.parquet(f"{small}/stream_lines.parquet")
+    src = os.path.join(scratch, "src")
+    lines.where("seq % 2 = 0").coalesce(1).write.parquet(os.path.join(src, "a"))
+    out, cp = os.path.join(scratch, "summaries"), os.path.join(scratch, "cp")
+    frequent_terms_stream(feed.read_line_stream(spark, src + "/*"), cleaner, out, cp)
+    lines.where("seq % 2 = 1").coalesce(1).write.parquet(os.path.join(src, "b"))
+    frequent_terms_stream(feed.read_line_stream(spark, src + "/*"), cleaner, out, cp)
+    got = [(r.token, r.n_est) for r in top_from_summaries(spark.read.parquet(out)).collect()]
+    posts = feed.feed_posts(lines).select("seq", "id", F.col("user.id").alias("user_id"), "text")
+    batch = cleaner.content(posts, "text", keys=("seq", "id", "user_id"))
+    want = [(r.token, r.n_est) for r in approx_top_terms(batch).collect()]
+    assert got == want and len(got) == 20

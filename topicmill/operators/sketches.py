@@ -55,6 +55,18 @@ def _reduce(counts: dict, m: int) -> dict:
     return {t: n - cut for t, n in counts.items() if n > cut}
 
 
+def summaries(cleaned: DataFrame, error: float = 0.001, tokens_col: str = "tokens") -> DataFrame:
+    """``token, n``: one Misra-Gries summary per partition (works on streams too)."""
+    counters = int(math.ceil(10.0 / error))
+    return cleaned.select(tokens_col).mapInArrow(misra_gries(tokens_col, counters), SUMMARY_SCHEMA)
+
+
+def top_from_summaries(summary_rows: DataFrame, n: int = 20) -> DataFrame:
+    """``token, n_est``: merge summaries by adding counts, keep the ``n`` largest."""
+    merged = summary_rows.groupBy("token").agg(F.sum("n").cast("bigint").alias("n_est"))
+    return merged.orderBy(F.desc("n_est"), F.asc("token")).limit(int(n))
+
+
 def approx_top_terms(cleaned: DataFrame, n: int = 20, error: float = 0.001,
                      tokens_col: str = "tokens") -> DataFrame:
     """``token, n_est``: the ``n`` most frequent tokens by estimate.
@@ -63,7 +75,4 @@ def approx_top_terms(cleaned: DataFrame, n: int = 20, error: float = 0.001,
     the true counts (ten times tighter than asked, so near-ties at the cut
     rarely change the reported set).
     """
-    counters = int(math.ceil(10.0 / error))
-    summaries = cleaned.select(tokens_col).mapInArrow(misra_gries(tokens_col, counters), SUMMARY_SCHEMA)
-    merged = summaries.groupBy("token").agg(F.sum("n").cast("bigint").alias("n_est"))
-    return merged.orderBy(F.desc("n_est"), F.asc("token")).limit(int(n))
+    return top_from_summaries(summaries(cleaned, error, tokens_col), n)

@@ -15,6 +15,7 @@ from pyspark.ml.feature import HashingTF, IDFModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import sketches
 from ..operators.cleaning import Cleaner
 from . import feed
 
@@ -71,3 +72,17 @@ def assign_stream(lines: DataFrame, cleaner: Cleaner, model_folder: str, table_p
                 .select("seq", "id", "user_id", "tokens", F.col("prediction").cast("int").alias("cluster")))
     feed.run_to_table(assigned, table_path, checkpoint)
     return spark.read.parquet(table_path)
+
+
+def frequent_terms_stream(lines: DataFrame, cleaner: Cleaner, summary_path: str, checkpoint: str,
+                          error: float = 0.001) -> None:
+    """Append each micro-batch's Misra-Gries summaries of cleaned tokens.
+
+    Summaries merge by adding counts, so
+    :func:`topicmill.operators.sketches.top_from_summaries` over the summary
+    table gives the frequent terms of everything seen so far, with the same
+    error bound as the batch version, across stops and restarts.
+    """
+    posts = feed.feed_posts(lines).select("seq", "id", F.col("user.id").alias("user_id"), "text")
+    cleaned = cleaner.content(posts, "text", keys=("seq", "id", "user_id"))
+    feed.run_to_table(sketches.summaries(cleaned, error), summary_path, checkpoint)
