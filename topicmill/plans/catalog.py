@@ -36,14 +36,28 @@ def _tables(spark: SparkSession, data_dir: str) -> PostTables:
     return PostTables(spark, data_dir)
 
 
+# Prepared cleaners (their lemma tables are broadcast) per application and
+# folder: the word lists are reference data read once per application.
+_CLEANERS: dict = {}
+
+
+def cleaner_for(spark: SparkSession, data_dir: str) -> Cleaner:
+    """The cleaning chain for a folder's word lists, prepared once per application."""
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    if key not in _CLEANERS:
+        if len(_CLEANERS) >= 8:
+            _CLEANERS.clear()
+        t = _tables(spark, data_dir)
+        _CLEANERS[key] = Cleaner(t.lexicon, t.exceptions)
+    return _CLEANERS[key]
+
+
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
-    return Cleaner(t.lexicon, t.exceptions)(t.posts)
+    return cleaner_for(spark, data_dir)(_tables(spark, data_dir).posts)
 
 
 def _features(spark: SparkSession, data_dir: str, width: int = ft.DEFAULT_WIDTH) -> ft.FeatureSet:
-    t = _tables(spark, data_dir)
-    return jobs.featurize_posts(t.posts, t.lexicon, t.exceptions, width)
+    return ft.featurize(_cleaned(spark, data_dir), width)
 
 
 def _feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,13 +108,11 @@ def drop_empty_tokens_query(spark, data_dir):
 
 
 def lemmatize(spark, data_dir):
-    t = _tables(spark, data_dir)
-    return Cleaner(t.lexicon, t.exceptions).lemmas(t.posts)
+    return cleaner_for(spark, data_dir).lemmas(_tables(spark, data_dir).posts)
 
 
 def remove_stopwords(spark, data_dir):
-    t = _tables(spark, data_dir)
-    return Cleaner(t.lexicon, t.exceptions).words(t.posts)
+    return cleaner_for(spark, data_dir).words(_tables(spark, data_dir).posts)
 
 
 def keep_content_tokens(spark, data_dir):
@@ -112,8 +124,7 @@ def clean_tokens(spark, data_dir):
 
 
 def format_array(spark, data_dir):
-    t = _tables(spark, data_dir)
-    rows = Cleaner(t.lexicon, t.exceptions).all_rows(t.posts)
+    rows = cleaner_for(spark, data_dir).all_rows(_tables(spark, data_dir).posts)
     return rows.select("post_id", tx.format_array(F.col("tokens")).alias("tokens_text"))
 
 
@@ -123,8 +134,7 @@ def explode_tokens(spark, data_dir):
 
 def posts_of_user(spark, data_dir, user_id: int):
     # Cleaning works row by row, so the author filter goes first and reaches the scan.
-    t = _tables(spark, data_dir)
-    return Cleaner(t.lexicon, t.exceptions)(_posts_of_user(t.raw_posts(), user_id))
+    return cleaner_for(spark, data_dir)(_posts_of_user(_tables(spark, data_dir).raw_posts(), user_id))
 
 
 def row_count(spark, data_dir):
