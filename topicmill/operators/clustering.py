@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from ..functions.batch import (MAX_CENTRE_BYTES, broadcast_centres, distance_to_cluster, nearest_centre,
                                nearest_centre_udf)
 from ..functions.vectors import squared_norm
-from ..plans.workspace import stable
+from ..workspace import stable
 
 DEFAULT_K = 10
 DEFAULT_MAX_ITER = 20

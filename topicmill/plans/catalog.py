@@ -27,7 +27,7 @@ from ..sources.tables import PostTables, read_table
 from ..streaming import feed
 from ..streaming import jobs as sj
 from . import jobs
-from .workspace import new_folder
+from ..workspace import new_folder
 
 FEATURE_BUCKETS = tuple(range(16))
 

@@ -34,3 +34,10 @@ def stable(df: DataFrame) -> DataFrame:
     if df.sparkSession.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
     return df.persist()
+
+
+def write_scratch(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to a fresh shared folder and read it back, which cuts its lineage."""
+    path = new_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
