@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,16 @@ from .ranges import shuffle_parts
 from .words import text_slices
 
 
+def squeeze(numbers: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, equal places of all numbers side by side."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes())
+
+
+def expand(packed: bytes, kind: str) -> np.ndarray:
+    """The numbers of ``squeeze``."""
+    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
 def pack(docs: DataFrame, text_column: str, **extra: Column) -> DataFrame:
     """``block`` and ``rows``: the documents' texts (column ``text``) and ``extra`` columns, compressed.
 

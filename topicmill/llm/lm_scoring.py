@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..workspace import write_scratch
-from .blocks import pack, unpack
+from .blocks import expand, pack, squeeze, unpack
 from .ranges import shuffle_parts
 from .words import split_words
 
@@ -74,7 +74,7 @@ def _ask(bins: int):
             distinct, place = np.unique(keys, return_inverse=True)
             seen = np.bincount(place[training], minlength=len(distinct)).astype("<u4")
             bounds = _bounds(distinct, bins)
-            rows += [(i, table["block"][0].as_py(), order, distinct[a:b].tobytes(), seen[a:b].tobytes())
+            rows += [(i, table["block"][0].as_py(), order, squeeze(np.diff(distinct[a:b], prepend=np.uint64(0))), squeeze(seen[a:b]))
                      for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if b > a]
         return pa.table([pa.array(column) for column in zip(*rows)], ["bin", "block", "grams", "keys", "seen"]).cast(
             pa.schema([("bin", pa.int32()), ("block", pa.int32()), ("grams", pa.int32()), ("keys", pa.binary()), ("seen", pa.binary())]))
@@ -83,12 +83,12 @@ def _ask(bins: int):
 
 def _answer(table: pa.Table) -> pa.Table:
     """Per bin and kind of gram: the corpus counts of each block's keys; ``known`` counts the bin's training grams once."""
-    keys = [np.frombuffer(x, "<u8") for x in table["keys"].to_pylist()]
+    keys = [np.cumsum(expand(x, "<u8"), dtype=np.uint64) for x in table["keys"].to_pylist()]
     distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-    seen = np.concatenate([np.frombuffer(x, "<u4") for x in table["seen"].to_pylist()])
+    seen = np.concatenate([expand(x, "<u4") for x in table["seen"].to_pylist()])
     total = np.bincount(place, seen, len(distinct)).astype("<u8")
     ends = np.concatenate([[0], np.cumsum([len(x) for x in keys])])
-    answers = [total[place[a:b]].tobytes() for a, b in zip(ends[:-1], ends[1:])]
+    answers = [squeeze(total[place[a:b]]) for a, b in zip(ends[:-1], ends[1:])]
     known = np.zeros(len(keys), np.int64)
     known[0] = (total > 0).sum()
     return pa.table({"block": table["block"], "bin": table["bin"], "grams": table["grams"], "known": known, "totals": pa.array(answers, pa.binary())})
@@ -105,7 +105,7 @@ def _attach(packed: pa.Table, answers: pa.Table) -> pa.Table:
     counts, left = [], []
     for order, keys in enumerate(grams):
         distinct, place = np.unique(keys, return_inverse=True)
-        total = np.frombuffer(b"".join(answers["totals"].filter(pa.array(kinds == order)).to_pylist()), "<u8").astype(np.int64)[place]
+        total = np.concatenate([expand(x, "<i8") for x in answers["totals"].filter(pa.array(kinds == order)).to_pylist()])[place]
         _, own, held = np.unique(owner * len(distinct) + place, return_inverse=True, return_counts=True)
         counts.append(total)
         left.append(total - held[own])
@@ -114,13 +114,13 @@ def _attach(packed: pa.Table, answers: pa.Table) -> pa.Table:
     context = _contexts(left[0], ends)
     cells, events = np.unique((_scale(context[chosen]) << 20) | (_scale(left[1][chosen]) << 10) | _scale(left[0][chosen]), return_counts=True)
     starts = ends - sizes
-    blobs = [np.concatenate([counts[0][a:b], counts[1][a:b]]).astype("<u8").tobytes() for a, b in zip(starts, ends)]
+    blobs = [squeeze(np.concatenate([counts[0][a:b], counts[1][a:b]])) for a, b in zip(starts, ends)]
     base = np.add.reduceat(np.log10(counts[0] + 0.1), starts)
     known = np.add.reduceat((counts[0] > 0).astype(np.int64), starts)
     words = int(answers["known"].to_numpy()[kinds == 0].sum())
     rows = pa.table({"id": docs["id"], "held_out": docs["held_out"], "training": docs["training"], "n_tokens": sizes, "n_known": known,
                      "base": base, "counts": pa.array(blobs, pa.binary())})
-    block = pa.table({"counts": pa.array([np.concatenate([cells, events]).astype("<u8").tobytes()], pa.binary()), "words": [words]})
+    block = pa.table({"counts": pa.array([squeeze(np.concatenate([cells, events]))], pa.binary()), "words": [words]})
     return pa.concat_tables([rows, block], promote_options="default")
 
 
@@ -177,7 +177,7 @@ def score_texts(docs: DataFrame, training: Column, held_out: Column | None = Non
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for blob in batch["counts"].to_pylist():
-                yield pa.RecordBatch.from_arrays(list(np.frombuffer(blob, "<i8").reshape(2, -1)), ["cell", "n"])
+                yield pa.RecordBatch.from_arrays(list(expand(blob, "<i8").reshape(2, -1)), ["cell", "n"])
 
     events = counted.where("words is not null").select("counts").mapInArrow(cells, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
     weights = learn_weights(events["cell"].to_numpy(np.int64), events["n"].to_numpy(np.float64), tokens, words)
@@ -186,7 +186,7 @@ def score_texts(docs: DataFrame, training: Column, held_out: Column | None = Non
         for batch in batches:
             totals = []
             for blob in batch["counts"].to_pylist():
-                word, pair = np.frombuffer(blob, "<i8").reshape(2, -1)
+                word, pair = expand(blob, "<i8").reshape(2, -1)
                 context = _contexts(word, np.array([len(word)]))
                 own = weights[np.where(context > 0, np.log2(np.maximum(context, 1)).astype(np.int64) + 1, 0)]
                 chance = own[:, 0] * pair / np.maximum(context, 1) + own[:, 1] * word / max(tokens, 1) + own[:, 2] / (words + 1)
