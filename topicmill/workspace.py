@@ -39,5 +39,5 @@ def stable(df: DataFrame) -> DataFrame:
 def write_scratch(df: DataFrame, name: str) -> DataFrame:
     """Write a table to a fresh shared folder and read it back, which cuts its lineage."""
     path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
