@@ -10,8 +10,10 @@ checkpoints decode side by side through one table.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,18 +32,44 @@ BLOCK_TOKENS = 1 << 16
 WORD64 = np.uint64(64)
 
 
-def encode_words(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Offsets into, and all ids of, words that hold no ASCII white space."""
-    counts, ids = [], []
-    for start in range(0, len(words), 20_000):
-        part = words[start:start + 20_000]
-        made = tokenizer.encode(" ".join(part), add_special_tokens=False)
-        begins = np.cumsum([0, *(len(word) + 1 for word in part)])
-        places = np.fromiter((a for a, _ in made.offsets), np.int64, len(made.ids))
-        counts.append(np.bincount(np.searchsorted(begins, places, side="right") - 1, minlength=len(part)))
-        ids.append(np.array(made.ids, np.uint32))
-    return np.concatenate([[0], np.cumsum(np.concatenate(counts))]) if counts else np.zeros(1, np.int64), \
-        np.concatenate(ids) if ids else np.zeros(0, np.uint32)
+class WordIds:
+    """Ids of words without white space, each encoded once; forgotten beyond ``most`` words to bound memory."""
+
+    def __init__(self, tokenizer: str, most: int = 1_000_000):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer, self.most = Tokenizer.from_str(tokenizer), most
+        self.folds_case = "Lowercase" in str(json.loads(tokenizer)["normalizer"])
+        self.clear()
+
+    def clear(self) -> None:
+        self.known: dict[str, int] = {}
+        self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
+
+    def places(self, words: list[str]) -> np.ndarray:
+        """Where ``starts`` has each word's first id."""
+        if self.folds_case:
+            words = [word.lower() if word.isascii() and word.isalpha() else word for word in words]
+        if len(self.known) > self.most:
+            self.clear()
+        new = list({word: None for word in words if word not in self.known})
+        for first in range(0, len(new), 20_000):
+            self._encode(new[first:first + 20_000])
+        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+
+    def _encode(self, words: list[str]) -> None:
+        made = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        begins = np.cumsum([0, *(len(word) + 1 for word in words)])
+        places = np.fromiter((start for start, _ in made.offsets), np.int64, len(made.ids))
+        counts = np.bincount(np.searchsorted(begins, places, side="right") - 1, minlength=len(words))
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts)])
+        self.ids = np.concatenate([self.ids, np.array(made.ids, np.uint32)])
+
+
+@lru_cache(maxsize=1)
+def word_ids(tokenizer: str) -> WordIds:
+    """The words that this Python worker has encoded so far."""
+    return WordIds(tokenizer)
 
 
 def spans(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -53,32 +81,23 @@ def spans(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def token_ids(docs: DataFrame, tokenizer_path: str, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``id`` and ``tokens`` (unsigned 32-bit little-endian ids, ``end_id`` last) of every row.
 
-    For tokenizers that split at white space and drop it: each distinct word of a
-    few megabytes of text is encoded once.
+    For tokenizers that drop white space and split between letters and punctuation:
+    each distinct word, without the punctuation after it, is encoded once.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(shared.value)
-        known: dict[str, int] = {}
-        starts, ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
-        for part in text_slices(batches, limit=16 << 20):
-            offsets, words = split_words(part["text"], lower=False)
+        known = word_ids(shared.value)
+        end = np.uint32(end_id).tobytes()
+        for part in text_slices(batches, limit=8 << 20):
+            apart = pc.replace_substring_regex(part["text"], r"(\pL)([.,;:!?]+\s)", r"\1 \2")
+            offsets, words = split_words(apart, lower=False)
             words = words.dictionary_encode()
-            distinct = words.dictionary.to_pylist()
-            if len(known) > 500_000:
-                known, starts, ids = {}, np.zeros(1, np.int64), np.zeros(0, np.uint32)
-            new = [word for word in distinct if word not in known]
-            more_starts, more = encode_words(tokenizer, new)
-            known.update(zip(new, range(len(known), len(known) + len(new))))
-            starts, ids = np.concatenate([starts, starts[-1] + more_starts[1:]]), np.concatenate([ids, more])
-            entry = np.fromiter((known[word] for word in distinct), np.int64, len(distinct))[words.indices.to_numpy()]
-            sizes = (starts[1:] - starts[:-1])[entry]
-            flat = ids[spans(starts[entry], sizes)]
+            entry = known.places(words.dictionary.to_pylist())[words.indices.to_numpy()]
+            sizes = np.diff(known.starts)[entry]
+            flat = known.ids[spans(known.starts[entry], sizes)]
             ends = np.concatenate([[0], np.cumsum(sizes)])[offsets]
-            end = np.uint32(end_id).tobytes()
             tokens = [flat[a:b].astype("<u4").tobytes() + end for a, b in zip(ends[:-1], ends[1:])]
             yield pa.RecordBatch.from_arrays([part["id"], pa.array(tokens, pa.binary())], ["id", "tokens"])
 
@@ -193,7 +212,7 @@ def write_tokens(tokens: DataFrame, path: str, longest: int = LONGEST) -> None:
     _, cuts = id_cuts(tokens, "id", parts)
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "tokens", 16 << 20):
+        for part in text_slices(batches, "tokens", 4 << 20):
             flat = np.frombuffer(b"".join(part["tokens"].to_pylist()), "<u4").astype(np.int64)
             sizes = pc.binary_length(part["tokens"]).to_numpy().astype(np.int64) // 4
             words, own, marks = code.value.encode(flat, sizes)
@@ -239,7 +258,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     starts = dict(zip(sizes["part"].tolist(), (sizes["n"].cumsum() - sizes["n"]).tolist()))
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (piece for batch in batches for piece in text_slices(iter([batch]), "payload", 8 << 20)):
+        for part in (piece for batch in batches for piece in text_slices(iter([batch]), "payload", 2 << 20)):
             flat = lambda name: part[name].flatten().to_numpy().astype(np.int64)
             counts = flat("counts")
             joined = lambda name, kind: np.frombuffer(b"".join(part[name].to_pylist()), kind)
