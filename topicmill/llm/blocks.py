@@ -29,6 +29,14 @@ def expand(packed: bytes, kind: str) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
+def freeze(rows: pa.RecordBatch) -> bytes:
+    """Rows as compressed bytes, for ``unpack``."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
 def pack(docs: DataFrame, text_column: str, **extra: Column) -> DataFrame:
     """``block`` and ``rows``: the documents' texts (column ``text``) and ``extra`` columns, compressed.
 
@@ -46,16 +54,12 @@ def pack(docs: DataFrame, text_column: str, **extra: Column) -> DataFrame:
             block, first = np.unique(part["block"].to_numpy(), return_index=True)
             packed = []
             for start, stop in zip(first.tolist(), [*first[1:].tolist(), part.num_rows]):
-                sink = pa.BufferOutputStream()
-                rows = part.select(names).take(pa.array(np.arange(start, stop)))
-                with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-                    writer.write_batch(rows)
-                packed.append(sink.getvalue().to_pybytes())
+                packed.append(freeze(part.select(names).take(pa.array(np.arange(start, stop)))))
             yield pa.RecordBatch.from_arrays([pa.array(block), pa.array(packed, pa.binary())], ["block", "rows"])
 
     return placed.mapInArrow(run, "block int, rows binary").repartition(blocks, "block")
 
 
 def unpack(rows: pa.ChunkedArray) -> pa.Table:
-    """The documents of a block."""
+    """All rows of frozen batches, such as the documents of a block."""
     return pa.concat_tables(pa.ipc.open_stream(x.as_buffer()).read_all() for x in rows).combine_chunks()

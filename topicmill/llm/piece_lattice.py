@@ -8,7 +8,9 @@ of documents ask for their distinct words and put the answers together.
 
 from __future__ import annotations
 
+import itertools
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .blocks import pack, unpack
+from .blocks import freeze, pack, unpack
 from .pieces import SPACE, read_model, read_pieces, unit_pattern
 from .ranges import shuffle_parts
 
@@ -34,12 +36,10 @@ def best_paths(words: DataFrame, pieces: DataFrame, longest: int, keys: list[str
     A character that no piece holds is an edge of its own, far below every piece; its id is the
     negated code point.
     """
-    ends = F.sequence(F.lit(1), F.length("word"))
-    spans = F.flatten(F.transform(ends, lambda end: F.transform(
-        F.sequence(F.greatest(F.lit(0), end - longest), end - 1),
-        lambda start: F.struct(end.alias("end"), start.alias("start"), F.substring(F.col("word"), start + 1, end - start).alias("piece")))))
     unknown = -2e9
-    edges = (words.select(*keys, F.explode(spans).alias("span")).select(*keys, "span.*")
+    edges = (words.select(*keys, F.explode(F.sequence(F.lit(1), F.length("word"))).alias("end"))
+             .select(*keys, "end", F.explode(F.sequence(F.greatest(F.lit(0), F.col("end") - longest), F.col("end") - 1)).alias("start"))
+             .withColumn("piece", F.expr("substring(word, start + 1, end - start)"))
              .join(F.broadcast(pieces), "piece", "left").where("piece_id is not null or end - start = 1")
              .select(*keys, F.struct("end", "start", F.coalesce("score", F.lit(unknown)).alias("score"),
                                      F.coalesce("piece_id", -F.ascii("piece")).alias("id")).alias("edge")))
@@ -57,12 +57,6 @@ def best_paths(words: DataFrame, pieces: DataFrame, longest: int, keys: list[str
     return edges.groupBy(*keys).agg(F.collect_list("edge").alias("edges")).select(*keys, fold.alias("ids"))
 
 
-def _units(texts: list[str], find) -> tuple[np.ndarray, list[str]]:
-    """Words per text, and all words: spaces are written as the space mark, one of which leads."""
-    found = [find(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-    return np.array([len(x) for x in found], np.int64), [unit for own in found for unit in own]
-
-
 def encode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``id_column`` and ``ids`` (array of piece ids) of every row.
 
@@ -70,36 +64,46 @@ def encode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_col
     piece table become their UTF-8 bytes.  Null and empty texts have no ids.  Repeated
     rows are encoded each.
     """
-    model, spark, bins = read_model(model_path), docs.sparkSession, shuffle_parts(docs)
+    model, spark, bins = read_model(model_path), docs.sparkSession, 8 * shuffle_parts(docs)  # small enough to sort edges in memory
     table = read_pieces(model)
     pattern, longest = unit_pattern(table), max(map(len, table))
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
     byte_ids = [processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
     packed = pack(docs, text_column, id=F.col(id_column))
 
-    def distinct(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[list[str]]]:
+    def distinct(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, list[list[str]]]:
         """Words per text, each word's place, and the distinct words sorted within bins."""
-        counts, units = _units(texts, re.compile(pattern).findall)
+        find, seen = re.compile(pattern).findall, defaultdict(itertools.count().__next__)
+        counts, order = [], []
+        for text in texts.to_pylist():  # spaces are written as the space mark, and one leads
+            units = find(SPACE + text.replace(" ", SPACE)) if text else []
+            counts.append(len(units))
+            order.append(np.fromiter(map(seen.__getitem__, units), np.int32, len(units)))
         binned: list[list[str]] = [[] for _ in range(bins)]
-        for unit in sorted(set(units)):
+        for unit in sorted(seen):
             binned[xxhash.xxh32_intdigest(unit.encode()) % bins].append(unit)
-        places = {unit: i for i, unit in enumerate(unit for own in binned for unit in own)}
-        return counts, np.fromiter(map(places.__getitem__, units), np.int64, len(units)), binned
+        places = np.zeros(len(seen), np.int32)
+        places[[seen[unit] for own in binned for unit in own]] = np.arange(len(seen))
+        return np.array(counts, np.int64), places[np.concatenate(order)], binned
 
     def ask(table: pa.Table) -> pa.Table:
-        _, _, binned = distinct(unpack(table["rows"])["text"].to_pylist())
-        rows = [(i, table["block"][0].as_py(), own) for i, own in enumerate(binned) if own]
-        return pa.table([pa.array([row[i] for row in rows], kind) for i, kind in enumerate((pa.int32(), pa.int32(), pa.list_(pa.string())))], ["bin", "block", "words"])
+        _, _, binned = distinct(unpack(table["rows"])["text"])
+        rows = [(i, table["block"][0].as_py(), freeze(pa.record_batch({"word": pa.array(own)}))) for i, own in enumerate(binned) if own]
+        return pa.table([pa.array([row[i] for row in rows], kind) for i, kind in enumerate((pa.int32(), pa.int32(), pa.binary()))], ["bin", "block", "words"])
+
+    @F.arrow_udf("array<string>")
+    def thawed(words: pa.Array) -> pa.Array:
+        return pa.array([unpack([own])["word"].to_pylist() for own in words], pa.list_(pa.string()))
 
-    asked = packed.groupBy("block").applyInArrow(ask, "bin int, block int, words array<string>").repartition(bins, "bin")
-    words = asked.select("bin", "block", F.explode("words").alias("word")).groupBy("bin", "word").agg(F.collect_list("block").alias("blocks"))
+    asked = packed.groupBy("block").applyInArrow(ask, "bin int, block int, words binary").repartition(bins, "bin")
+    words = asked.select("bin", "block", F.explode(thawed("words")).alias("word")).groupBy("bin", "word").agg(F.collect_list("block").alias("blocks"))
     paths = best_paths(words, piece_table(spark, model), longest, ["bin", "word", "blocks"])
     answers = (paths.select("bin", "word", "ids", F.explode("blocks").alias("block")).groupBy("block", "bin")
                .agg(F.transform(F.array_sort(F.collect_list(F.struct("word", "ids"))), lambda x: x["ids"]).alias("ids")))
 
     def assemble(packed: pa.Table, answers: pa.Table) -> pa.Table:
         docs = unpack(packed["rows"])
-        counts, places, _ = distinct(docs["text"].to_pylist())
+        counts, places, _ = distinct(docs["text"])
         if not len(places):
             return pa.table({"id": docs["id"], "ids": pa.array([[]] * len(docs), pa.list_(pa.int32()))})
         entry = pa.concat_arrays([own.values for own in answers.sort_by("bin")["ids"]]).take(pa.array(places))
