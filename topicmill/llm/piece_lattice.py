@@ -19,6 +19,7 @@ import sentencepiece
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from .blocks import freeze, pack, unpack
 from .pieces import SPACE, read_model, read_pieces, unit_pattern
@@ -123,14 +124,17 @@ def encode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_col
     return packed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(assemble, f"id {kind}, ids array<int>").withColumnRenamed("id", id_column)
 
 
-def decode(ids: Column, model_path: str) -> Column:
-    """The text of an array of piece ids; null stays null."""
+def decode(encoded: DataFrame, model_path: str, ids_column: str = "ids", text: str = "decoded") -> DataFrame:
+    """Add the text of each array of piece ids as column ``text``; null stays null."""
     model = read_model(model_path)
+    at, names = encoded.columns.index(ids_column), [*encoded.columns, text]
 
-    @F.arrow_udf("string")
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         for batch in batches:
-            yield pa.array([None if own is None else processor.decode(own) for own in batch.to_pylist()], pa.string())
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                texts = [None if own is None else processor.decode(own) for own in part.column(at).to_pylist()]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names)
 
-    return run(ids)
+    return encoded.mapInArrow(run, StructType([*encoded.schema.fields, StructField(text, StringType())]))

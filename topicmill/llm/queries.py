@@ -78,4 +78,4 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and the text that they decode to."""
     model = _tokenizer("piece_bpe_32k.model")
     encoded = piece_lattice.encode(read_table(spark, data_dir, "documents"), model)
-    return encoded.withColumn("n_tokens", F.size("ids")).withColumn("decoded", piece_lattice.decode(F.col("ids"), model))
+    return piece_lattice.decode(encoded.withColumn("n_tokens", F.size("ids")), model)
