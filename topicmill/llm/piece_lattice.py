@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from .blocks import freeze, pack, unpack
+from .blocks import pack, unpack
 from .pieces import SPACE, read_model, read_pieces, unit_pattern
 from .ranges import shuffle_parts
 
@@ -89,15 +89,13 @@ def encode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_col
 
     def ask(table: pa.Table) -> pa.Table:
         _, _, binned = distinct(unpack(table["rows"])["text"])
-        rows = [(i, table["block"][0].as_py(), freeze(pa.record_batch({"word": pa.array(own)}))) for i, own in enumerate(binned) if own]
-        return pa.table([pa.array([row[i] for row in rows], kind) for i, kind in enumerate((pa.int32(), pa.int32(), pa.binary()))], ["bin", "block", "words"])
+        sizes = [len(own) for own in binned]
+        return pa.table({"bin": np.repeat(np.arange(bins, dtype=np.int32), sizes), "block": np.full(sum(sizes), table["block"][0].as_py(), np.int32),
+                         "word": pa.array([unit for own in binned for unit in own], pa.string())})
 
-    @F.arrow_udf("array<string>")
-    def thawed(words: pa.Array) -> pa.Array:
-        return pa.array([unpack([own])["word"].to_pylist() for own in words], pa.list_(pa.string()))
-
-    asked = packed.groupBy("block").applyInArrow(ask, "bin int, block int, words binary").repartition(bins, "bin")
-    words = asked.select("bin", "block", F.explode(thawed("words")).alias("word")).groupBy("bin", "word").agg(F.collect_list("block").alias("blocks"))
+    # Dealt by bin alone, all groups below stay where they are.
+    asked = packed.groupBy("block").applyInArrow(ask, "bin int, block int, word string").repartition(bins, "bin")
+    words = asked.groupBy("bin", "word").agg(F.collect_list("block").alias("blocks"))
     paths = best_paths(words, piece_table(spark, model), longest, ["bin", "word", "blocks"])
     answers = (paths.select("bin", "word", "ids", F.explode("blocks").alias("block")).groupBy("block", "bin")
                .agg(F.transform(F.array_sort(F.collect_list(F.struct("word", "ids"))), lambda x: x["ids"]).alias("ids")))
