@@ -27,35 +27,35 @@ from .ranges import shuffle_parts
 
 
 def piece_table(spark: SparkSession, model: bytes) -> DataFrame:
-    """``piece``, ``piece_id`` and ``score`` of a model's ordinary pieces."""
-    return spark.createDataFrame([(piece, *row) for piece, row in read_pieces(model).items()], "piece string, piece_id int, score double")
+    """``piece`` and ``score`` of a model's ordinary pieces."""
+    return spark.createDataFrame([(piece, score) for piece, (_, score) in read_pieces(model).items()], "piece string, score double")
 
 
 def best_paths(words: DataFrame, pieces: DataFrame, longest: int, keys: list[str]) -> DataFrame:
-    """The piece ids of the best segmentation of each ``word``; ``keys`` identify a row, ``word`` among them.
+    """The best segmentation of each ``word`` as ``cuts``: one letter per piece, A for length 1, B for 2, ...
 
-    A character that no piece holds is an edge of its own, far below every piece; its id is the
-    negated code point.
+    ``keys`` identify a row, ``word`` among them.  A character that no piece holds is
+    an edge of its own, far below every piece.
     """
     unknown = -2e9
     edges = (words.select(*keys, F.explode(F.sequence(F.lit(1), F.length("word"))).alias("end"))
              .select(*keys, "end", F.explode(F.sequence(F.greatest(F.lit(0), F.col("end") - longest), F.col("end") - 1)).alias("start"))
              .withColumn("piece", F.expr("substring(word, start + 1, end - start)"))
-             .join(F.broadcast(pieces), "piece", "left").where("piece_id is not null or end - start = 1")
+             .join(F.broadcast(pieces), "piece", "left").where("score is not null or end - start = 1")
              .select(*keys, F.struct("end", "start", F.coalesce("score", F.lit(unknown)).alias("score"),
-                                     F.coalesce("piece_id", -F.ascii("piece")).alias("id")).alias("edge")))
+                                     F.expr("char(64 + end - start)").alias("cut")).alias("edge")))
 
     def step(best: Column, edge: Column) -> Column:
         """``best`` holds the best path to each position; edges come in order of their ends."""
         before = best[edge["start"]]
-        path = F.struct((before["score"] + edge["score"]).alias("score"), F.concat(before["ids"], F.array(edge["id"])).alias("ids"))
+        path = F.struct((before["score"] + edge["score"]).alias("score"), F.concat(before["cuts"], edge["cut"]).alias("cuts"))
         return (F.when(F.size(best) == edge["end"], F.concat(best, F.array(path)))
                 .when(before["score"] + edge["score"] > F.element_at(best, -1)["score"], F.concat(F.slice(best, 1, edge["end"]), F.array(path)))
                 .otherwise(best))
 
-    start = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids")))
-    fold = F.aggregate(F.array_sort("edges"), start, step, lambda best: F.element_at(best, -1)["ids"])
-    return edges.groupBy(*keys).agg(F.collect_list("edge").alias("edges")).select(*keys, fold.alias("ids"))
+    start = F.array(F.struct(F.lit(0.0).alias("score"), F.lit("").alias("cuts")))
+    fold = F.aggregate(F.array_sort("edges"), start, step, lambda best: F.element_at(best, -1)["cuts"])
+    return edges.groupBy(*keys).agg(F.collect_list("edge").alias("edges")).select(*keys, fold.alias("cuts"))
 
 
 def encode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -97,26 +97,25 @@ def encode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_col
     asked = packed.groupBy("block").applyInArrow(ask, "bin int, block int, word string").repartition(bins, "bin")
     words = asked.groupBy("bin", "word").agg(F.collect_list("block").alias("blocks"))
     paths = best_paths(words, piece_table(spark, model), longest, ["bin", "word", "blocks"])
-    answers = (paths.select("bin", "word", "ids", F.explode("blocks").alias("block")).groupBy("block", "bin")
-               .agg(F.transform(F.array_sort(F.collect_list(F.struct("word", "ids"))), lambda x: x["ids"]).alias("ids")))
+    answers = (paths.select("bin", "word", "cuts", F.explode("blocks").alias("block")).groupBy("block", "bin")
+               .agg(F.transform(F.array_sort(F.collect_list(F.struct("word", "cuts"))), lambda x: x["cuts"]).alias("cuts")))
+
+    def spell(word: str, cuts: str) -> list[int]:
+        """Ids of a word's pieces; what is no piece becomes its UTF-8 bytes."""
+        ids, start = [], 0
+        for end in itertools.accumulate(ord(cut) - 64 for cut in cuts):
+            piece, start = word[start:end], end
+            ids += [table[piece][0]] if piece in table else [byte_ids[byte] for byte in piece.encode()]
+        return ids
 
     def assemble(packed: pa.Table, answers: pa.Table) -> pa.Table:
         docs = unpack(packed["rows"])
-        counts, places, _ = distinct(docs["text"])
-        if not len(places):
-            return pa.table({"id": docs["id"], "ids": pa.array([[]] * len(docs), pa.list_(pa.int32()))})
-        entry = pa.concat_arrays([own.values for own in answers.sort_by("bin")["ids"]]).take(pa.array(places))
-        ends = np.concatenate([[0], np.cumsum(np.diff(entry.offsets.to_numpy()))])[np.concatenate([[0], np.cumsum(counts)])]
-        flat = entry.flatten().to_numpy()
-        odd = np.flatnonzero(flat < 0)
-        if len(odd):
-            spelled = [[byte_ids[b] for b in chr(-int(flat[i])).encode()] for i in odd]
-            sizes = np.ones(len(flat), np.int64)
-            sizes[odd] = [len(x) for x in spelled]
-            ends = np.concatenate([[0], np.cumsum(sizes)])[ends]
-            flat = np.repeat(flat, sizes)
-            flat[flat < 0] = np.concatenate(spelled)
-        return pa.table({"id": docs["id"], "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32()))})
+        counts, places, binned = distinct(docs["text"])
+        cuts = (own for row in answers.sort_by("bin")["cuts"] for own in row.values.to_pylist())
+        words = pa.array([spell(unit, own) for unit, own in zip(itertools.chain(*binned), cuts)], pa.list_(pa.int32()))
+        entry = words.take(pa.array(places))
+        ends = entry.offsets.to_numpy()[np.concatenate([[0], np.cumsum(counts)])]
+        return pa.table({"id": docs["id"], "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), entry.values)})
 
     kind = docs.schema[id_column].dataType.simpleString()
     return packed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(assemble, f"id {kind}, ids array<int>").withColumnRenamed("id", id_column)
