@@ -37,14 +37,15 @@ def freeze(rows: pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def pack(docs: DataFrame, text_column: str, **extra: Column) -> DataFrame:
+def pack(docs: DataFrame, text_column: str, per_partition: int = 1, **extra: Column) -> DataFrame:
     """``block`` and ``rows``: the documents' texts (column ``text``) and ``extra`` columns, compressed.
 
-    There is one block for each shuffle partition.
+    There are ``per_partition`` blocks for each shuffle partition; smaller blocks need less memory but
+    ask more often for the same keys.
     """
     source = docs.select(*[column.alias(name) for name, column in extra.items()],
                          F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
-    blocks = shuffle_parts(docs)
+    blocks = per_partition * shuffle_parts(docs)
     names = source.columns
     placed = source.select(F.pmod(F.xxhash64(*names), F.lit(blocks)).cast("int").alias("block"), *names)
 
@@ -57,7 +58,7 @@ def pack(docs: DataFrame, text_column: str, **extra: Column) -> DataFrame:
                 packed.append(freeze(part.select(names).take(pa.array(np.arange(start, stop)))))
             yield pa.RecordBatch.from_arrays([pa.array(block), pa.array(packed, pa.binary())], ["block", "rows"])
 
-    return placed.mapInArrow(run, "block int, rows binary").repartition(blocks, "block")
+    return placed.mapInArrow(run, "block int, rows binary").repartition(shuffle_parts(docs), "block")
 
 
 def unpack(rows: pa.ChunkedArray) -> pa.Table:

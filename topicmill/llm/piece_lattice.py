@@ -70,13 +70,13 @@ def encode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_col
     pattern, longest = unit_pattern(table), max(map(len, table))
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
     byte_ids = [processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-    packed = pack(docs, text_column, id=F.col(id_column))
+    packed = pack(docs, text_column, per_partition=4, id=F.col(id_column))
 
     def distinct(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, list[list[str]]]:
         """Words per text, each word's place, and the distinct words sorted within bins."""
         find, seen = re.compile(pattern).findall, defaultdict(itertools.count().__next__)
         counts, order = [], []
-        for text in texts.to_pylist():  # spaces are written as the space mark, and one leads
+        for text in (own.as_py() for own in texts):  # spaces are written as the space mark, and one leads
             units = find(SPACE + text.replace(" ", SPACE)) if text else []
             counts.append(len(units))
             order.append(np.fromiter(map(seen.__getitem__, units), np.int32, len(units)))
