@@ -1,8 +1,10 @@
 """Lemmatisation: the hand-built lexicon case and a brute-force check on the tables."""
 
 import pyspark.sql.functions as F
+import pytest
 
-from topicmill.operators.lemmas import SUFFIX_RULES, lemma_table, lemmatize
+from topicmill.operators.lemmas import SUFFIX_RULES, lemma_table, lemmatize, lemmatizer
+from topicmill.sources.tables import PostTables
 
 
 def _py_lemma(t, lexicon, exceptions):
@@ -42,17 +44,21 @@ def test_table_matches_brute_force(spark, sf001):
         assert table.get(w, w) == _py_lemma(w, lexicon, exceptions), w
 
 
-def test_join_fallback_matches_broadcast(spark, small):
-    lex_df = spark.read.parquet(f"{small}/lexicon.parquet")
-    exc_df = spark.read.parquet(f"{small}/lemma_exceptions.parquet")
-    posts = spark.read.parquet(f"{small}/post_texts.parquet")
-    toks = posts.select("post_id", F.split(F.lower("text"), " ").alias("tokens"))
-    toks = toks.unionByName(spark.createDataFrame([(-1, []), (-2, None)], "post_id long, tokens array<string>"))
-    fast = lemmatize(toks, lex_df, exc_df)
-    slow = lemmatize(toks, lex_df, exc_df, max_forms=0)
-    assert fast.exceptAll(slow).count() == 0 and slow.exceptAll(fast).count() == 0
-    assert slow.where("post_id = -1").first().lemmas == []
-    assert slow.where("post_id = -2").first().lemmas is None
+def test_every_post_keeps_its_own_tokens(spark, small):
+    """Posts as queries read them, token by token against plain Python."""
+    tables = PostTables(spark, small)
+    lexicon, exceptions = {r.lemma for r in tables.lexicon.collect()}, {}
+    for r in tables.exceptions.collect():
+        exceptions.setdefault(r.form, set()).add(r.lemma)
+    tokens = tables.posts.select("post_id", F.split("text", " ").alias("tokens"))
+    for row in lemmatize(tokens, tables.lexicon, tables.exceptions).collect():
+        assert row.lemmas == (None if row.tokens is None else [_py_lemma(t, lexicon, exceptions) for t in row.tokens])
+
+
+def test_too_many_forms_raise_before_any_work(spark, small):
+    tables = PostTables(spark, small)
+    with pytest.raises(ValueError):
+        lemmatizer(tables.lexicon, tables.exceptions, max_forms=10)
 
 
 def test_empty_word_lists_leave_tokens(spark):

@@ -50,7 +50,7 @@ def strip_mentions(text) -> Column:
 
 def lowercase(text) -> Column:
     """Unicode lower case, independent of locale."""
-    return F.lower(_col(text))
+    return F.collate(F.lower(F.collate(_col(text), "UNICODE")), "UTF8_BINARY")
 
 
 def strip_punctuation(text) -> Column:
@@ -71,7 +71,7 @@ def tokenize(text) -> Column:
     separators gives ``[]``.  The text is split once and trailing empty
     pieces are cut off the array, so the text expression is evaluated once.
     """
-    pieces = F.split(F.lower(_col(text)), SEPARATOR_CLASS, -1)
+    pieces = F.split(lowercase(text), SEPARATOR_CLASS, -1)
     return F.when(F.size(pieces) == 1, pieces).otherwise(drop_trailing_empty(pieces))
 
 
@@ -103,4 +103,4 @@ def split_words(text) -> Column:
 
     Used to match tracked keywords as whole words.
     """
-    return F.split(F.lower(_col(text)), r"[^\p{L}\p{Nd}]+", -1)
+    return F.split(lowercase(text), r"[^\p{L}\p{Nd}]+", -1)

@@ -14,7 +14,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_PARTS = "struct<v:struct<type:tinyint,size:int,indices:array<int>,values:array<double>>>"
 _AS_VECTOR = T.StructType([T.StructField("v", VectorUDT())])
 
 
@@ -24,8 +23,8 @@ def _col(c) -> Column:
 
 def vector_parts(vector) -> Column:
     """``struct(indices array<int>, values array<double>)`` of a sparse vector."""
-    parsed = F.from_json(F.to_json(F.struct(_col(vector).alias("v"))), _PARTS)
-    return F.struct(parsed["v"]["indices"].alias("indices"), parsed["v"]["values"].alias("values"))
+    parts = F.unwrap_udt(_col(vector))
+    return F.struct(parts["indices"].alias("indices"), parts["values"].alias("values"))
 
 
 def arrays_to_vector(bucket_ids, weights, width: int) -> Column:

@@ -61,7 +61,7 @@ def tokenized(posts: DataFrame, text_col: str = "text", out_col: str = "tokens",
     """
     clean = drop_null_text(posts, text_col).select(
         *keys, tx.normalize_text(F.col(text_col)).alias("_clean"))
-    pieces = clean.select(*keys, F.split(F.lower("_clean"), tx.SEPARATOR_CLASS, -1).alias("_pieces"))
+    pieces = clean.select(*keys, F.split(tx.lowercase("_clean"), tx.SEPARATOR_CLASS, -1).alias("_pieces"))
     return pieces.select(*keys, F.when(F.size("_pieces") == 1, F.col("_pieces"))
                          .otherwise(tx.drop_trailing_empty("_pieces")).alias(out_col))
 

@@ -198,7 +198,8 @@ def sweep_k(vectors_table: DataFrame, ks=range(10, 101, 10), algorithm: str = "k
 
     ``vectors_table`` carries ``bucket_ids``, ``weights`` and a ``features``
     vector; it is persisted once for all fits.  Returns the sweep table and,
-    when ``keep_best`` is set, the best fit's model (only the best model so
+    when ``keep_best`` is set, the best fit's ``(k, silhouette, model)``, or the
+    first fit's if no silhouette is defined (only the best model so
     far is kept, so memory does not grow with the number of k values).
     """
     spark = vectors_table.sparkSession
@@ -210,7 +211,7 @@ def sweep_k(vectors_table: DataFrame, ks=range(10, 101, 10), algorithm: str = "k
         w, used = wss_and_used(model, assigned)
         s = silhouette(assigned, known_clusters=used)
         rows.append((int(k), s, w))
-        if keep_best and s is not None and (best is None or s >= best[1]):
+        if keep_best and (best is None or s is not None and (best[1] is None or s >= best[1])):
             best = (int(k), s, model)
     schema = T.StructType([T.StructField("k", T.IntegerType(), False),
                            T.StructField("silhouette", T.DoubleType(), True),

@@ -124,7 +124,7 @@ def quick_features(posts: DataFrame, width: int = 20, min_doc_freq: int = 0,
     Empty tokens are hashed like any other.  Returns ``key, bucket_ids, weights``.
     """
     rows = drop_null_text(posts, text_col)
-    pieces = rows.select(key, F.split(F.lower(text_col), tx.SEPARATOR_CLASS, -1).alias("_p"))
+    pieces = rows.select(key, F.split(tx.lowercase(text_col), tx.SEPARATOR_CLASS, -1).alias("_p"))
     toks = pieces.select(key, F.when(F.size("_p") == 1, F.col("_p"))
                          .otherwise(tx.drop_trailing_empty("_p")).alias("tokens"))
     tf = hashed_tf(toks, width).persist()

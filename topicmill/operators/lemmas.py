@@ -12,8 +12,7 @@ list alone, by running the suffix rules backwards from each lemma.  Its size
 is bounded by ``len(SUFFIX_RULES) + 1`` times the lexicon plus the exception
 list, whatever the number of posts.  That table is built with Spark joins and
 aggregations, size-checked and broadcast, then applied to token lists per
-Arrow batch without shuffling the posts.  Above the size limit the table is
-applied with a join on exploded tokens instead.
+Arrow batch without shuffling the posts.
 """
 
 from __future__ import annotations
@@ -64,8 +63,8 @@ def lemma_table(lexicon: DataFrame, exceptions: DataFrame,
     ]
     suffix = (lex.select(F.explode(F.filter(F.array(*by_rule), lambda c: c.isNotNull())).alias("c"))
               .select("c.form", "c.lemma")
-              .join(F.broadcast(exc_forms), "form", "left_anti"))
-    irregular = exc.join(F.broadcast(lex), "lemma", "left_semi").select("form", "lemma")
+              .join(exc_forms, "form", "left_anti"))
+    irregular = exc.join(lex, "lemma", "left_semi").select("form", "lemma")
     own = lex.select(F.col("lemma").alias("form"), F.col("lemma"))
     best = (suffix.unionByName(irregular).unionByName(own)
             .groupBy("form")
@@ -73,57 +72,26 @@ def lemma_table(lexicon: DataFrame, exceptions: DataFrame,
     return best.select("form", F.col("best.lemma").alias("lemma")).where(F.col("form") != F.col("lemma"))
 
 
-def lemmatize_column(table: DataFrame, max_forms: int = MAX_BROADCAST_FORMS):
-    """A ``Column -> Column`` function applying a ``(form, lemma)`` table, or
-    ``None`` when the table is too large to broadcast."""
-    spark = table.sparkSession
-    rows = table.limit(max_forms + 1).collect()
-    if len(rows) > max_forms:
-        return None
-    forms = [r["form"] for r in rows]
-    lemmas = [r["lemma"] for r in rows]
-    udf = replace_tokens_udf(spark.sparkContext.broadcast((forms, lemmas)))
-    return lambda col: udf(col)
-
-
-def _lemmatize_by_join(df: DataFrame, tokens_col: str, out_col: str, table: DataFrame) -> DataFrame:
-    """Fallback for very large tables: explode, join, regroup in order."""
-    keyed = df.withColumn("_row", F.monotonically_increasing_id())
-    exploded = keyed.select("_row", F.posexplode_outer(tokens_col).alias("_pos", "_tok"))
-    looked = (exploded.join(table.withColumnRenamed("form", "_tok"), "_tok", "left")
-              .select("_row", "_pos", F.coalesce("lemma", "_tok").alias("_lem")))
-    rebuilt = (looked.groupBy("_row")
-               .agg(F.array_sort(F.collect_list(F.when(F.col("_pos").isNotNull(),
-                                                        F.struct("_pos", "_lem")))).alias("_pairs"))
-               .select("_row", F.transform("_pairs", lambda p: p["_lem"]).alias("_lems")))
-    out = keyed.join(rebuilt, "_row", "left")
-    out = out.withColumn(out_col, F.when(F.col(tokens_col).isNull(), F.lit(None))
-                         .otherwise(F.coalesce("_lems", F.array().cast("array<string>"))))
-    return out.drop("_row", "_lems")
-
-
-def lemmatize(df: DataFrame, lexicon: DataFrame, exceptions: DataFrame,
-              tokens_col: str = "tokens", out_col: str = "lemmas",
-              max_forms: int = MAX_BROADCAST_FORMS) -> DataFrame:
-    """Replace each token with its lemma, keeping positions; add ``out_col``."""
-    table = lemma_table(lexicon, exceptions)
-    apply = lemmatize_column(table, max_forms)
-    if apply is None:
-        return _lemmatize_by_join(df, tokens_col, out_col, table)
-    return df.withColumn(out_col, apply(F.col(tokens_col)))
+def lemmatizer(lexicon: DataFrame, exceptions: DataFrame, max_forms: int = MAX_BROADCAST_FORMS):
+    """Prepare once, apply many times: returns ``f(df, tokens_col, out_col)``.
 
-
-def lemmatizer(lexicon: DataFrame, exceptions: DataFrame,
-               max_forms: int = MAX_BROADCAST_FORMS):
-    """Prepare once, apply many times: returns ``f(df, tokens_col, out_col)``."""
+    Raises ``ValueError``, before any posts are read, when the word lists give
+    more than ``max_forms`` forms.
+    """
     table = lemma_table(lexicon, exceptions)
-    apply = lemmatize_column(table, max_forms)
+    rows = table.limit(max_forms + 1).collect()
+    if len(rows) > max_forms:
+        raise ValueError(f"the lexicon gives more than {max_forms} inflected forms")
+    udf = replace_tokens_udf(table.sparkSession.sparkContext.broadcast(([r["form"] for r in rows], [r["lemma"] for r in rows])))
 
     def run(df: DataFrame, tokens_col: str = "tokens", out_col: str = "lemmas") -> DataFrame:
-        if apply is None:
-            return _lemmatize_by_join(df, tokens_col, out_col, table)
-        return df.withColumn(out_col, apply(F.col(tokens_col)))
+        return df.withColumn(out_col, udf(F.col(tokens_col)))
 
     return run
 
 
+def lemmatize(df: DataFrame, lexicon: DataFrame, exceptions: DataFrame,
+              tokens_col: str = "tokens", out_col: str = "lemmas",
+              max_forms: int = MAX_BROADCAST_FORMS) -> DataFrame:
+    """Replace each token with its lemma, keeping positions; add ``out_col``."""
+    return lemmatizer(lexicon, exceptions, max_forms)(df, tokens_col, out_col)

@@ -77,3 +77,31 @@ def profile_user(assigned: DataFrame, user_id: int, n: int = 10,
     # At most one row per cluster reaches this window, so one partition is fine.
     return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= int(n))
             .select("cluster", "n_posts", F.col("rank").cast("int")))
+
+
+def cluster_sizes(assigned: DataFrame, cluster_col: str = "cluster") -> DataFrame:
+    """``cluster, n_rows, share`` of every cluster that has rows."""
+    sizes = assigned.groupBy(F.col(cluster_col).cast("int").alias("cluster")).agg(F.count("*").alias("n_rows"))
+    total = sizes.agg(F.sum("n_rows").alias("_total"))
+    return sizes.crossJoin(F.broadcast(total)).select("cluster", "n_rows", (F.col("n_rows") / F.col("_total")).alias("share"))
+
+
+def cluster_distinctive_terms(assigned: DataFrame, top_n: int = 10, tokens_col: str = "tokens",
+                              cluster_col: str = "cluster") -> DataFrame:
+    """``cluster, rank, token, n, score``: the tokens that a cluster holds more often than the corpus.
+
+    ``score`` is ``n * ln(n * T / (C * A))`` with the token's count ``n`` in the
+    cluster and ``A`` in all, and the sizes ``C`` of the cluster and ``T`` of all.
+    """
+    counts = (assigned.select(F.col(cluster_col).cast("int").alias("cluster"), F.explode(tokens_col).alias("token"))
+              .groupBy("cluster", "token").agg(F.count("*").alias("n")))
+    overall = counts.groupBy("token").agg(F.sum("n").alias("_a"))
+    sizes = counts.groupBy("cluster").agg(F.sum("n").alias("_c"))
+    total = sizes.agg(F.sum("_c").alias("_t"))
+    lift = F.col("n").cast("double") * F.col("_t") / (F.col("_c").cast("double") * F.col("_a"))
+    scored = (counts.join(overall, "token").join(sizes, "cluster").crossJoin(F.broadcast(total))
+              .where(F.col("n").cast("decimal(38,0)") * F.col("_t") > F.col("_c").cast("decimal(38,0)") * F.col("_a"))
+              .select("cluster", "token", "n", (F.col("n") * F.log(lift)).alias("score")))
+    order = Window.partitionBy("cluster").orderBy(F.desc("score"), F.asc("token"))
+    return (scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= int(top_n))
+            .select("cluster", "rank", "token", "n", "score"))

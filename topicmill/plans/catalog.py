@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions import text as tx
 from ..operators import clustering as cl
 from ..operators import features as ft
+from ..operators import reports as rp
 from ..operators import sampling as sp
 from ..operators.cleaning import Cleaner, drop_empty_tokens, drop_null_text, explode_tokens as _explode
 from ..operators.cleaning import posts_of_user as _posts_of_user
@@ -22,6 +23,7 @@ from ..operators.cleaning import tokenized
 from ..operators.sketches import approx_top_terms as _approx_top_terms
 from ..sources import store
 from ..sources.posts import author_lines as _author_lines
+from ..sources.posts import current_posts as _current_posts
 from ..sources.posts import posts_table, read_posts_csv, write_posts_csv
 from ..sources.tables import PostTables, read_table
 from ..streaming import feed
@@ -36,20 +38,10 @@ def _tables(spark: SparkSession, data_dir: str) -> PostTables:
     return PostTables(spark, data_dir)
 
 
-# Prepared cleaners (their lemma tables are broadcast) per application and
-# folder: the word lists are reference data read once per application.
-_CLEANERS: dict = {}
-
-
 def cleaner_for(spark: SparkSession, data_dir: str) -> Cleaner:
-    """The cleaning chain for a folder's word lists, prepared once per application."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
-    if key not in _CLEANERS:
-        if len(_CLEANERS) >= 8:
-            _CLEANERS.clear()
-        t = _tables(spark, data_dir)
-        _CLEANERS[key] = Cleaner(t.lexicon, t.exceptions)
-    return _CLEANERS[key]
+    """The cleaning chain for a folder's word lists as they are now."""
+    t = _tables(spark, data_dir)
+    return Cleaner(t.lexicon, t.exceptions)
 
 
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,10 +235,30 @@ def sweep_k(spark, data_dir):
     return cl.sweep_k(_feature_vectors(spark, data_dir))
 
 
-def find_k(spark, data_dir):
+def _find_k(spark, data_dir, output, algorithm="kmeans"):
     features = new_folder(spark, "features")
     store.write_features(_features(spark, data_dir).table(), features)
-    return jobs.find_k(spark, features, new_folder(spark, "find-k"))
+    return jobs.find_k(spark, features, output, algorithm=algorithm)
+
+
+def find_k(spark, data_dir):
+    return _find_k(spark, data_dir, new_folder(spark, "find-k"))
+
+
+def find_k_bisecting(spark, data_dir):
+    return _find_k(spark, data_dir, new_folder(spark, "find-k"), "b-kmeans")
+
+
+def best_k_term_report(spark, data_dir):
+    """Every token's occurrences per cluster of the k-means fit with the best k."""
+    out = new_folder(spark, "find-k")
+    k = _find_k(spark, data_dir, out).where("chosen").first()["k"]
+    return store.read_cluster_terms(spark, f"{out}/terms").select(F.lit(k).alias("k"), "cluster", "token", "n")
+
+
+def cluster_sizes(spark, data_dir):
+    """Rows per k-means cluster, which shows a fit that puts nearly everything into one."""
+    return rp.cluster_sizes(cluster_kmeans(spark, data_dir))
 
 
 def kmeans_fixed_start(spark, data_dir):
@@ -279,7 +291,8 @@ def _lines(spark, data_dir) -> DataFrame:
 
 
 def _line_stream(spark, data_dir) -> DataFrame:
-    return feed.read_line_stream(spark, data_dir.rstrip("/") + "/", file_glob="stream_lines.parquet")
+    # As a pattern, the path may name one file as well as a folder of files.
+    return feed.read_line_stream(spark, data_dir.rstrip("/") + "/stream_lines.parque[t]")
 
 
 def read_posts_json(spark, data_dir):
@@ -290,6 +303,11 @@ def author_lines(spark, data_dir):
     return _author_lines(feed.feed_posts(_lines(spark, data_dir)))
 
 
+def current_posts(spark, data_dir):
+    """The feed as a posts table: each post once, as last delivered, without deleted ones."""
+    return _current_posts(_lines(spark, data_dir))
+
+
 def posts_from_stream(spark, data_dir):
     out = new_folder(spark, "posts-csv")
     rows = posts_table(feed.feed_posts(_lines(spark, data_dir)))

@@ -80,19 +80,17 @@ def cluster_features(spark: SparkSession, features_path: str, output: str, algor
     return result.select("post_id", "user_id", "tokens", "cluster")
 
 
-def find_k(spark: SparkSession, features_path: str, output: str, ks=range(10, 101, 10),
+def find_k(spark: SparkSession, features_path: str, output: str, ks=range(10, 101, 10), algorithm: str = "kmeans",
            max_iter: int = cl.DEFAULT_MAX_ITER, seed: int = cl.DEFAULT_SEED) -> DataFrame:
-    """Sweep k, keep the best by silhouette (ties to the larger k), write its
-    assignments under ``output/predictions``; return the sweep with ``chosen``."""
+    """Sweep k and keep the best by silhouette, ties to the larger k; the first k
+    if no silhouette is defined.  Writes its assignments under ``output/predictions`` and its
+    term report under ``output/terms``; returns the sweep with ``chosen``."""
     table = store.read_feature_table(spark, features_path)
     vectors = ft.feature_vectors(table, ft.infer_width(table))
-    sweep, best = cl.sweep_k(vectors, ks, "kmeans", max_iter, seed, keep_best=True)
-    sweep = sweep.persist()
-    chosen_k = best[0] if best else None
-    if best is not None:
-        assigned = cl.assign_with_model(best[2], vectors).drop("features")
-        store.write_assignments(assigned, output)
-    return sweep.withColumn("chosen", F.coalesce(F.col("k") == F.lit(chosen_k), F.lit(False)))
+    sweep, best = cl.sweep_k(vectors, ks, algorithm, max_iter, seed, keep_best=True)
+    path = store.write_assignments(cl.assign_with_model(best[2], vectors).drop("features"), output)
+    store.write_cluster_terms(rp.cluster_terms(spark.read.parquet(path)), f"{output}/terms")
+    return sweep.withColumn("chosen", F.col("k") == best[0])
 
 
 def cluster_term_report(assigned: DataFrame, out: str) -> DataFrame:

@@ -309,7 +309,8 @@ ARCHIVED_LINES_SQL = f"WITH {_POSTS_CTE}, {_KEPT} SELECT value FROM kept"
 STREAM_REJECTS_SQL = f"""WITH {_POSTS_CTE},
 classified AS (
   SELECT l.seq, l.value,
-         CASE WHEN regexp_matches(l.value, '^[\\t\\n\\x{{0B}}\\f\\r \\p{{Z}}]*$') THEN 'blank'
+         CASE WHEN po.text IS NOT NULL THEN NULL
+              WHEN regexp_matches(l.value, '^[\\t\\n\\x{{0B}}\\f\\r \\p{{Z}}]*$') THEN 'blank'
               WHEN p.j IS NULL THEN 'malformed'
               WHEN json_exists(p.j, '$.limit') THEN 'limit'
               WHEN json_exists(p.j, '$.delete') THEN 'delete'

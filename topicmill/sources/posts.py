@@ -80,10 +80,42 @@ def write_posts_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> No
     df.select(line.alias("value")).write.mode(mode).option("lineSep", "\n").text(path)
 
 
+def _json_type(line: Column, path: str) -> Column:
+    """SQL type of a value in a line; null where it is missing or the line is not all JSON.
+
+    The line is read as the elements of an array, so anything after a first
+    value shows as a syntax error or as a second element.
+    """
+    elements = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    return F.schema_of_variant(F.try_variant_get(elements, path, "variant"))
+
+
+def is_json_object(line: Column) -> Column:
+    """Whether a line is one complete JSON object and nothing else."""
+    return F.coalesce(_json_type(line, "$[0]").startswith("OBJECT"), F.lit(False)) & _json_type(line, "$[1]").isNull()
+
+
 def parse_posts(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``post``: the line parsed as a JSON post, null when it is not one."""
-    parsed = F.from_json(F.col(value_col), POST_JSON_SCHEMA, {"mode": "PERMISSIVE"})
-    return lines.withColumn("post", F.when(parsed["id"].isNotNull(), parsed))
+    """Add ``post``: the line parsed as a JSON post, null when it is not one.
+
+    A post is one JSON object with an integer id and a text that is a string, null or absent.
+    """
+    line = F.col(value_col)
+    parsed = F.from_json(line, POST_JSON_SCHEMA, {"mode": "PERMISSIVE"})
+    text = F.coalesce(_json_type(line, "$[0].text"), F.lit("VOID"))
+    whole = is_json_object(line) & (_json_type(line, "$[0].id") == "BIGINT") & text.isin("STRING", "VOID")
+    return lines.withColumn("post", F.when(parsed["id"].isNotNull() & whole, parsed))
+
+
+def current_posts(lines: DataFrame) -> DataFrame:
+    """``post_id, user_id, text`` of each post as last delivered, without those that a notice deletes."""
+    parsed = parse_posts(lines)
+    latest = (parsed.where(F.col("post").isNotNull()).groupBy(F.col("post.id").alias("post_id"))
+              .agg(F.max_by(F.struct(F.col("post.user.id").alias("user_id"), F.col("post.text").alias("text")), "seq").alias("last")))
+    line = F.col("value")
+    notices = parsed.where(F.col("post").isNull() & is_json_object(line) & (_json_type(line, "$[0].delete.status.id") == "BIGINT"))
+    deleted = notices.select(F.get_json_object(line, "$.delete.status.id").cast("bigint").alias("post_id")).distinct()
+    return latest.join(deleted, "post_id", "left_anti").select("post_id", "last.user_id", "last.text")
 
 
 def post_columns(prefix: str = "post") -> list[Column]:

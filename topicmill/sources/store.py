@@ -75,9 +75,11 @@ def write_cluster_terms(terms: DataFrame, out: str) -> None:
     (terms.select("cluster", "token", "n")
      .repartitionByRange(*order).sortWithinPartitions(*order)
      .write.mode("errorifexists").partitionBy("cluster")
-     .option("quote", '"').option("escape", '"').csv(out))
+     .option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(out))
 
 
 def read_cluster_terms(spark: SparkSession, out: str) -> DataFrame:
-    return (spark.read.schema("token string, n bigint, cluster int").option("escape", '"').csv(out)
+    return (spark.read.schema("token string, n bigint, cluster int").option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(out)
             .select("cluster", "token", "n"))
