@@ -161,3 +161,17 @@ def test_fitted_kmeans_assigns_nearest(spark, small):
     for i, r in enumerate(rows):
         best = d[i].min()
         assert d[i, got[r.post_id]] <= best + 1e-9 * max(1.0, abs(best))
+
+
+def test_find_k_with_bisecting_kmeans_writes_its_term_report(spark, scratch):
+    from topicmill.operators import features as ft
+    from topicmill.plans import jobs
+    from topicmill.sources import store
+
+    rows = [(i, i, ["alpha", "beta"] if i % 2 else ["gamma", "delta"]) for i in range(40)]
+    posts = spark.createDataFrame(rows, "post_id long, user_id long, tokens array<string>")
+    store.write_features(ft.featurize(posts, 64).table(), f"{scratch}/features")
+    sweep = jobs.find_k(spark, f"{scratch}/features", f"{scratch}/out", ks=(2, 3), algorithm="b-kmeans").collect()
+    assert [r.k for r in sweep] == [2, 3] and sum(r.chosen for r in sweep) == 1
+    terms = {(r.token, r.n) for r in store.read_cluster_terms(spark, f"{scratch}/out/terms").collect()}
+    assert terms == {(token, 20) for token in ("alpha", "beta", "gamma", "delta")}
