@@ -1,7 +1,7 @@
 """SentencePiece encoding as a relational lattice, and decoding.
 
-The distinct words of the corpus are exploded into their substrings, which meet the piece
-table in an equi-join.  The pieces found are the edges of a lattice, grouped by
+The distinct words of the corpus, cut where no piece can reach across, are exploded into
+their substrings, which meet the piece table in an equi-join.  The pieces found are the edges of a lattice, grouped by
 word, and a fold over them finds the path with the highest total score.  Blocks
 of documents ask for their distinct words and put the answers together.
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 import itertools
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,30 +31,57 @@ def piece_table(spark: SparkSession, model: bytes) -> DataFrame:
     return spark.createDataFrame([(piece, score) for piece, (_, score) in read_pieces(model).items()], "piece string, score double")
 
 
+def joints(pieces: Iterable[str]) -> np.ndarray:
+    """Every pair of neighbouring characters within a piece, as sorted numbers, and a number above all pairs."""
+    return np.array(sorted({ord(a) << 21 | ord(b) for piece in pieces for a, b in itertools.pairwise(piece)} | {1 << 42}), np.int64)
+
+
+def cut_words(words: list[str], joints: np.ndarray) -> tuple[np.ndarray, list[str]]:
+    """Cut words between characters that no piece holds side by side: where each word's parts begin (plus the end), and the parts."""
+    whole = "".join(words)
+    letters = np.frombuffer(whole.encode("utf-32-le"), np.uint32).astype(np.int64)
+    pairs = letters[:-1] << 21 | letters[1:]
+    ends = np.cumsum([0, *map(len, words)])
+    cuts = np.union1d(np.flatnonzero(joints[np.searchsorted(joints, pairs)] != pairs) + 1, ends)
+    places = cuts.tolist()
+    return np.searchsorted(cuts, ends), [whole[a:b] for a, b in itertools.pairwise(places)]
+
+
 def best_paths(words: DataFrame, pieces: DataFrame, longest: int, keys: list[str]) -> DataFrame:
     """The best segmentation of each ``word`` as ``cuts``: one letter per piece, A for length 1, B for 2, ...
 
     ``keys`` identify a row, ``word`` among them.  A character that no piece holds is
-    an edge of its own, far below every piece.
+    an edge of its own, far below every piece.  Of equal paths the one with the longer last piece wins.
     """
     unknown = -2e9
+    table = pieces.select(F.xxhash64("piece").alias("key"), F.col("piece").alias("known"), "score")  # whole numbers join faster than text
     edges = (words.select(*keys, F.explode(F.sequence(F.lit(1), F.length("word"))).alias("end"))
-             .select(*keys, "end", F.explode(F.sequence(F.greatest(F.lit(0), F.col("end") - longest), F.col("end") - 1)).alias("start"))
-             .withColumn("piece", F.expr("substring(word, start + 1, end - start)"))
-             .join(F.broadcast(pieces), "piece", "left").where("score is not null or end - start = 1")
-             .select(*keys, F.struct("end", "start", F.coalesce("score", F.lit(unknown)).alias("score"),
-                                     F.expr("char(64 + end - start)").alias("cut")).alias("edge")))
+             .select(*keys, "end", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.col("end")))).alias("size"))
+             .withColumn("piece", F.expr("substring(word, end - size + 1, size)"))
+             .withColumn("key", F.xxhash64("piece")).join(F.broadcast(table), "key", "left")
+             .withColumn("score", F.when(F.col("piece") == F.col("known"), F.col("score"))).where("score is not null or size = 1")
+             .select(*keys, F.struct("end", "size", F.coalesce("score", F.lit(unknown)).alias("score")).alias("edge")))
+
+    def state(paths: Column, end: Column, score: Column, size: Column) -> Column:
+        return F.struct(paths.alias("paths"), end.alias("end"), score.alias("score"), size.alias("size"))
+
+    def close(best: Column) -> Column:
+        """The paths with the best one to ``end`` in front; pieces reach back no further than ``longest`` of them."""
+        cuts = F.concat(best["paths"][best["size"] - 1]["cuts"], F.char(best["size"] + 64))
+        return F.slice(F.concat(F.array(F.struct(best["score"].alias("score"), cuts.alias("cuts"))), best["paths"]), 1, longest)
 
     def step(best: Column, edge: Column) -> Column:
-        """``best`` holds the best path to each position; edges come in order of their ends."""
-        before = best[edge["start"]]
-        path = F.struct((before["score"] + edge["score"]).alias("score"), F.concat(before["cuts"], edge["cut"]).alias("cuts"))
-        return (F.when(F.size(best) == edge["end"], F.concat(best, F.array(path)))
-                .when(before["score"] + edge["score"] > F.element_at(best, -1)["score"], F.concat(F.slice(best, 1, edge["end"]), F.array(path)))
+        """``paths`` holds the best paths to the positions before ``end``, latest first; edges come in order of their ends."""
+        def total(paths: Column) -> Column:
+            return paths[edge["size"] - 1]["score"] + edge["score"]
+
+        onward = F.transform(F.array(close(best)), lambda paths: state(paths, edge["end"], total(paths), edge["size"]))[0]
+        return (F.when(best["end"] != edge["end"], onward)
+                .when(total(best["paths"]) >= best["score"], state(best["paths"], best["end"], total(best["paths"]), edge["size"]))
                 .otherwise(best))
 
-    start = F.array(F.struct(F.lit(0.0).alias("score"), F.lit("").alias("cuts")))
-    fold = F.aggregate(F.array_sort("edges"), start, step, lambda best: F.element_at(best, -1)["cuts"])
+    start = state(F.array(F.struct(F.lit(0.0).alias("score"), F.lit("").alias("cuts"))), F.lit(1), F.lit(float("-inf")), F.lit(1))
+    fold = F.aggregate(F.array_sort("edges"), start, step, lambda best: close(best)[0]["cuts"])
     return edges.groupBy(*keys).agg(F.collect_list("edge").alias("edges")).select(*keys, fold.alias("cuts"))
 
 
@@ -67,31 +94,31 @@ def encode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_col
     """
     model, spark, bins = read_model(model_path), docs.sparkSession, 8 * shuffle_parts(docs)  # small enough to sort edges in memory
     table = read_pieces(model)
-    pattern, longest = unit_pattern(table), max(map(len, table))
+    pattern, joined, longest = unit_pattern(table), joints(table), max(map(len, table))
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
     byte_ids = [processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
     packed = pack(docs, text_column, per_partition=4, id=F.col(id_column))
 
-    def distinct(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, list[list[str]]]:
-        """Words per text, each word's place, and the distinct words sorted within bins."""
+    def distinct(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[list[str]]]:
+        """Words per text and each word's number; where each number's parts begin and their places; the distinct parts, sorted within bins."""
         find, seen = re.compile(pattern).findall, defaultdict(itertools.count().__next__)
         counts, order = [], []
         for text in (own.as_py() for own in texts):  # spaces are written as the space mark, and one leads
-            units = find(SPACE + text.replace(" ", SPACE)) if text else []
-            counts.append(len(units))
-            order.append(np.fromiter(map(seen.__getitem__, units), np.int32, len(units)))
+            words = find(SPACE + text.replace(" ", SPACE)) if text else []
+            counts.append(len(words))
+            order.append(np.fromiter(map(seen.__getitem__, words), np.int32, len(words)))
+        begins, parts = cut_words(list(seen), joined)
         binned: list[list[str]] = [[] for _ in range(bins)]
-        for unit in sorted(seen):
-            binned[xxhash.xxh32_intdigest(unit.encode()) % bins].append(unit)
-        places = np.zeros(len(seen), np.int32)
-        places[[seen[unit] for own in binned for unit in own]] = np.arange(len(seen))
-        return np.array(counts, np.int64), places[np.concatenate(order)], binned
+        for part in sorted(set(parts)):
+            binned[xxhash.xxh32_intdigest(part.encode()) % bins].append(part)
+        place = dict(zip(itertools.chain(*binned), itertools.count()))
+        return np.array(counts, np.int64), np.concatenate(order), begins, np.fromiter(map(place.__getitem__, parts), np.int32, len(parts)), binned
 
     def ask(table: pa.Table) -> pa.Table:
-        _, _, binned = distinct(unpack(table["rows"])["text"])
+        *_, binned = distinct(unpack(table["rows"])["text"])
         sizes = [len(own) for own in binned]
         return pa.table({"bin": np.repeat(np.arange(bins, dtype=np.int32), sizes), "block": np.full(sum(sizes), table["block"][0].as_py(), np.int32),
-                         "word": pa.array([unit for own in binned for unit in own], pa.string())})
+                         "word": pa.array([part for own in binned for part in own], pa.string())})
 
     # Dealt by bin alone, all groups below stay where they are.
     asked = packed.groupBy("block").applyInArrow(ask, "bin int, block int, word string").repartition(bins, "bin")
@@ -110,10 +137,11 @@ def encode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_col
 
     def assemble(packed: pa.Table, answers: pa.Table) -> pa.Table:
         docs = unpack(packed["rows"])
-        counts, places, binned = distinct(docs["text"])
+        counts, order, begins, places, binned = distinct(docs["text"])
         cuts = (own for row in answers.sort_by("bin")["cuts"] for own in row.values.to_pylist())
-        words = pa.array([spell(unit, own) for unit, own in zip(itertools.chain(*binned), cuts)], pa.list_(pa.int32()))
-        entry = words.take(pa.array(places))
+        parts = pa.array([spell(part, own) for part, own in zip(itertools.chain(*binned), cuts)], pa.list_(pa.int32())).take(pa.array(places))
+        words = pa.ListArray.from_arrays(parts.offsets.take(pa.array(begins)), parts.values)
+        entry = words.take(pa.array(order))
         ends = entry.offsets.to_numpy()[np.concatenate([[0], np.cumsum(counts)])]
         return pa.table({"id": docs["id"], "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), entry.values)})
 
