@@ -62,26 +62,22 @@ def best_paths(words: DataFrame, pieces: DataFrame, longest: int, keys: list[str
              .withColumn("score", F.when(F.col("piece") == F.col("known"), F.col("score"))).where("score is not null or size = 1")
              .select(*keys, F.struct("end", "size", F.coalesce("score", F.lit(unknown)).alias("score")).alias("edge")))
 
-    def state(paths: Column, end: Column, score: Column, size: Column) -> Column:
-        return F.struct(paths.alias("paths"), end.alias("end"), score.alias("score"), size.alias("size"))
+    def state(paths: Column, score: Column, size: Column) -> Column:
+        return F.struct(paths.alias("paths"), score.alias("score"), size.alias("size"))
 
     def close(best: Column) -> Column:
-        """The paths with the best one to ``end`` in front; pieces reach back no further than ``longest`` of them."""
+        """The paths with the best one to the present end in front; pieces reach back no further than ``longest`` of them."""
         cuts = F.concat(best["paths"][best["size"] - 1]["cuts"], F.char(best["size"] + 64))
         return F.slice(F.concat(F.array(F.struct(best["score"].alias("score"), cuts.alias("cuts"))), best["paths"]), 1, longest)
 
     def step(best: Column, edge: Column) -> Column:
-        """``paths`` holds the best paths to the positions before ``end``, latest first; edges come in order of their ends."""
-        def total(paths: Column) -> Column:
-            return paths[edge["size"] - 1]["score"] + edge["score"]
+        """``paths`` holds the best paths to earlier ends, latest first; every end begins with its edge of one character."""
+        total = best["paths"][edge["size"] - 1]["score"] + edge["score"]
+        return (F.when(edge["size"] == 1, state(close(best), best["score"] + edge["score"], edge["size"]))
+                .when(total >= best["score"], state(best["paths"], total, edge["size"])).otherwise(best))
 
-        onward = F.transform(F.array(close(best)), lambda paths: state(paths, edge["end"], total(paths), edge["size"]))[0]
-        return (F.when(best["end"] != edge["end"], onward)
-                .when(total(best["paths"]) >= best["score"], state(best["paths"], best["end"], total(best["paths"]), edge["size"]))
-                .otherwise(best))
-
-    start = state(F.array(F.struct(F.lit(0.0).alias("score"), F.lit("").alias("cuts"))), F.lit(1), F.lit(float("-inf")), F.lit(1))
-    fold = F.aggregate(F.array_sort("edges"), start, step, lambda best: close(best)[0]["cuts"])
+    start = state(F.array(F.struct(F.lit(0.0).alias("score"), F.lit("").alias("cuts"))), F.lit(0.0), F.lit(1))  # writes a first A
+    fold = F.aggregate(F.sort_array("edges"), start, step, lambda best: F.substring(close(best)[0]["cuts"], 2, 2**31 - 1))
     return edges.groupBy(*keys).agg(F.collect_list("edge").alias("edges")).select(*keys, fold.alias("cuts"))
 
 
