@@ -178,3 +178,17 @@ def test_lattice_finds_the_best_path(spark, odd_docs, tokenizers):
             best.append(max(best[start] + pieces[marked[start:end]][1] for start in range(end) if marked[start:end] in pieces))
         assert sum(score[x] for x in rows[i].ids) == best[-1]
     assert piece_lattice.encode(empty(odd_docs), path).count() == 0
+
+
+def test_decoding_agrees_with_the_library(spark, tokenizers):
+    path = os.path.join(tokenizers, "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    ids = [None, [], library.encode("two  spaces, \u65e5\u672c \U0001f9ff"), None, library.encode(" a led line\n"), [300, 200, 1, 5000]]
+    encoded = spark.createDataFrame(list(enumerate(ids)), "doc_id long, ids array<int>")
+    found = by_id(piece_lattice.decode(encoded.coalesce(1), path))
+    assert [found[i].decoded for i in range(len(ids))] == [None if own is None else library.decode(own) for own in ids]
+
+
+def test_words_are_cut_where_no_piece_reaches_across():
+    begins, parts = piece_lattice.cut_words(["abcab", "c", "bca"], piece_lattice.joints(["ab", "bc", "a", "c"]))
+    assert parts == ["abc", "ab", "c", "bc", "a"] and begins.tolist() == [0, 2, 3, 5]

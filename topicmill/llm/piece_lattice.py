@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -145,17 +146,39 @@ def encode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_col
     return packed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(assemble, f"id {kind}, ids array<int>").withColumnRenamed("id", id_column)
 
 
+def surfaces(processor: sentencepiece.SentencePieceProcessor) -> pa.Array:
+    """The bytes that each piece id stands for; control pieces stand for none."""
+    def surface(i: int) -> bytes:
+        if processor.is_byte(i):
+            return bytes([int(processor.id_to_piece(i)[3:-1], 16)])
+        if processor.is_control(i):
+            return b""
+        return " \u2047 ".encode() if processor.is_unknown(i) else processor.id_to_piece(i).replace(SPACE, " ").encode()
+
+    return pa.array(map(surface, range(processor.get_piece_size())), pa.binary())
+
+
 def decode(encoded: DataFrame, model_path: str, ids_column: str = "ids", text: str = "decoded") -> DataFrame:
-    """Add the text of each array of piece ids as column ``text``; null stays null."""
+    """Add the text of each array of piece ids as column ``text``; null stays null.
+
+    The space that leads every encoded text is left out, and bytes that are no UTF-8 become U+FFFD.
+    """
     model = read_model(model_path)
     at, names = encoded.columns.index(ids_column), [*encoded.columns, text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+        known = surfaces(sentencepiece.SentencePieceProcessor(model_proto=model))
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                texts = [None if own is None else processor.decode(own) for own in part.column(at).to_pylist()]
+                lists = part.column(at)
+                letters = known.take(lists.flatten())
+                _, offsets, data = letters.buffers()
+                ends = np.cumsum(np.append(0, pc.fill_null(pc.list_value_length(lists), 0)))
+                spans = itertools.pairwise(np.frombuffer(offsets, np.int32)[ends].tolist())
+                whole = data.to_pybytes() if data else b""
+                texts = [whole[a:b].removeprefix(b" ").decode(errors="replace") if valid else None
+                         for (a, b), valid in zip(spans, lists.is_valid().to_pylist())]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names)
 
     return encoded.mapInArrow(run, StructType([*encoded.schema.fields, StructField(text, StringType())]))
