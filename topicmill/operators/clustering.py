@@ -112,11 +112,13 @@ def mean_centres(assigned: DataFrame, cluster_col: str = "cluster", width: int |
     counts = assigned.groupBy(cluster_col).agg(F.count("*").alias("n"))
     if width is None:
         width = int(assigned.select(F.max(F.array_max("bucket_ids"))).first()[0] or 0) + 1
+    clusters = sorted(r[cluster_col] for r in counts.select(cluster_col).limit(MAX_CENTRE_BYTES // (8 * width) + 1).collect())
+    if len(clusters) * width * 8 > MAX_CENTRE_BYTES:
+        raise ValueError(f"the centres of {len(clusters)} clusters or more, of width {width}, exceed the broadcast limit")
     rows = (sums.join(counts, cluster_col)
             .groupBy(cluster_col)
             .agg(F.collect_list(F.struct("bucket", (F.col("s") / F.col("n")).alias("v"))).alias("entries"))
             .collect())
-    clusters = sorted(r[cluster_col] for r in counts.collect())
     out = []
     for r in rows:
         vec = np.zeros(width)
