@@ -50,10 +50,36 @@ def test_line_dedup_odd_rows(odd_docs):
     assert line_dedup.remove_repeats(empty(odd_docs)).count() == 0
 
 
+def test_short_repeated_passages_are_found_whole(spark):
+    rng = random.Random(4)
+    new = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    rows, want = [], {}
+    for i in range(200):
+        lines = i % 5 + 1
+        shared = new(rng.randrange(50, 61))
+        for at in range(1, lines):
+            shared[at * len(shared) // lines - 1] += ".\n"
+        shared = " ".join(shared).replace("\n ", "\n")
+        for doc in (i, 1000 + i):
+            before, after = " ".join(new(70)) + "\n", " ".join(new(70))
+            rows.append((doc, before + shared + "\n" + after))
+            want[doc] = before + (shared + "\n" if doc < 1000 else "") + after
+    found = by_id(line_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert all(found[i].text == want[i] for i in range(200))
+    assert sum(found[i].text == want[i] for i in range(1000, 1200)) >= 194
+
+
+def test_common_phrases_in_a_row_are_no_repeated_passage(spark):
+    phrases = [" ".join(f"p{i}x{j}" for j in range(12)) for i in range(6)]
+    texts = [*(f"start{i} {phrase} end{i}" for i, phrase in enumerate(phrases)), " ".join(phrases)]
+    found = by_id(line_dedup.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [found[i].text for i in range(7)] == texts
+
+
 def test_chunks_cover_the_text():
-    text = passage(3, 40)
-    cut = line_dedup.chunks(text)
-    assert "".join(text[a:b] for a, b, _ in cut) == text and len(cut) > 5
+    text = passage(3, 40).encode()
+    cut = line_dedup.chunks(text, np.array([0, len(text)]))
+    assert b" ".join(text[a:b] for a, b in zip(cut.start, cut.end)).split() == text.split() and len(cut.start) > 5
 
 
 def test_language_model_scores(odd_docs):

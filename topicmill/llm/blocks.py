@@ -37,17 +37,17 @@ def freeze(rows: pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def pack(docs: DataFrame, text_column: str, per_partition: int = 1, **extra: Column) -> DataFrame:
+def pack(docs: DataFrame, text_column: str, per_partition: int = 1, carried: Column | None = None, **extra: Column) -> DataFrame:
     """``block`` and ``rows``: the documents' texts (column ``text``) and ``extra`` columns, compressed.
 
     There are ``per_partition`` blocks for each shuffle partition; smaller blocks need less memory but
-    ask more often for the same keys.
+    ask more often for the same keys.  ``carried`` is one more column of that name, which has no say in the block.
     """
-    source = docs.select(*[column.alias(name) for name, column in extra.items()],
-                         F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
+    own = [*[column.alias(name) for name, column in extra.items()], F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text")]
+    source = docs.select(*own, *([] if carried is None else [carried.alias("carried")]))
     blocks = per_partition * shuffle_parts(docs)
     names = source.columns
-    placed = source.select(F.pmod(F.xxhash64(*names), F.lit(blocks)).cast("int").alias("block"), *names)
+    placed = source.select(F.pmod(F.xxhash64(*names[:len(own)]), F.lit(blocks)).cast("int").alias("block"), *names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, limit=32 << 20):
