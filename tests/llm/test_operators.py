@@ -190,19 +190,18 @@ def test_mix_meets_targets(spark, odd_docs):
     assert mixing.mix(odd_docs).columns == odd_docs.columns and mixing.mix(empty(odd_docs)).count() == 0
 
 
-def test_lattice_finds_the_best_path(spark, odd_docs, tokenizers):
+def test_lattice_gives_the_ids_of_the_library(spark, odd_docs, tokenizers):
     path = os.path.join(tokenizers, "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
     found, texts = by_id(piece_lattice.decode(piece_lattice.encode(odd_docs, path), path)), by_id(odd_docs)
     assert all(found[i].decoded == (texts[i].text or "") for i in texts)
-    pieces = piece_lattice.read_pieces(piece_lattice.read_model(path))
-    score = {i: s for i, s in pieces.values()}
-    lines = ["one", "Several ordinary words, and some more.", "unbelievable internationalisation of pneumonoultra"]
+    rng = random.Random(5)
+    lines = ["one", "Several ordinary words, and some more.", "unbelievable internationalisation of pneumonoultra", "The processing of 1,000  spaces\t\n\n",
+             *("".join(rng.choices("etaoinshrdlu ETAOIN.,-'1é☃你", k=300)) for _ in range(50)),
+             " ".join(library.id_to_piece(i).replace("▁", "") for i in range(300, library.get_piece_size(), 7))]
     rows = by_id(piece_lattice.encode(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"), path))
-    for i, line in enumerate(lines):
-        marked, best = "▁" + line.replace(" ", "▁"), [0.0]
-        for end in range(1, len(marked) + 1):
-            best.append(max(best[start] + pieces[marked[start:end]][1] for start in range(end) if marked[start:end] in pieces))
-        assert sum(score[x] for x in rows[i].ids) == best[-1]
+    assert [rows[i].ids for i in range(len(lines))] == [library.encode(line) for line in lines]
+    assert all(found[i].ids == library.encode(texts[i].text or "") for i in texts)
     assert piece_lattice.encode(empty(odd_docs), path).count() == 0
 
 

@@ -2,7 +2,8 @@
 
 The distinct words of the corpus, cut where no piece can reach across, are exploded into
 their substrings, which meet the piece table in an equi-join.  The pieces found are the edges of a lattice, grouped by
-word, and a fold over them finds the path with the highest total score.  Blocks
+word, and a fold over them finds the path that byte-pair merging leaves: the one
+whose neighbouring pieces all stay apart when they are merged by themselves.  Blocks
 of documents ask for their distinct words and put the answers together.
 """
 
@@ -18,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -27,9 +28,48 @@ from .pieces import SPACE, read_model, read_pieces, unit_pattern
 from .ranges import shuffle_parts
 
 
-def piece_table(spark: SparkSession, model: bytes) -> DataFrame:
-    """``piece`` and ``score`` of a model's ordinary pieces."""
-    return spark.createDataFrame([(piece, score) for piece, (_, score) in read_pieces(model).items()], "piece string, score double")
+def merged(text: str, scores: dict[str, float]) -> list[str]:
+    """The symbols that byte-pair merging leaves of a short text: highest score first, then leftmost."""
+    symbols = list(text)
+    while True:
+        pairs = [scores.get(a + b, -np.inf) for a, b in itertools.pairwise(symbols)]
+        best = max(pairs, default=-np.inf)
+        if best == -np.inf:
+            return symbols
+        at = pairs.index(best)
+        symbols[at:at + 2] = [symbols[at] + symbols[at + 1]]
+
+
+class Neighbours(dict):
+    """Whether merging leaves two pieces side by side, or one piece whole after ``""``; emptied at ``most`` pairs, to bound memory."""
+
+    def __init__(self, scores: dict[str, float], most: int = 1_000_000):
+        super().__init__()
+        self.scores, self.most = scores, most
+
+    def __missing__(self, pair: tuple[str, str]) -> bool:
+        if len(self) >= self.most:
+            self.clear()
+        self[pair] = stay = merged("".join(pair), self.scores) == [piece for piece in pair if piece]
+        return stay
+
+
+def merged_path(word: str, edges: list[int], neighbours: Neighbours) -> str:
+    """The sizes of the pieces along the path, one letter each; an edge is 256 times its end plus its size.
+
+    Exactly one edge to each end continues the path before it.
+    """
+    sizes = [0] * (len(word) + 1)
+    for edge in sorted(edges):
+        end, size = edge >> 8, edge & 255
+        start = end - size
+        if not sizes[end] and neighbours[word[start - sizes[start]:start], word[start:end]]:
+            sizes[end] = size
+    cuts, end = [], len(word)
+    while end:
+        cuts.append(chr(sizes[end] + 64))
+        end -= sizes[end]
+    return "".join(reversed(cuts))
 
 
 def joints(pieces: Iterable[str]) -> np.ndarray:
@@ -48,50 +88,39 @@ def cut_words(words: list[str], joints: np.ndarray) -> tuple[np.ndarray, list[st
     return np.searchsorted(cuts, ends), [whole[a:b] for a, b in itertools.pairwise(places)]
 
 
-def best_paths(words: DataFrame, pieces: DataFrame, longest: int, keys: list[str]) -> DataFrame:
-    """The best segmentation of each ``word`` as ``cuts``: one letter per piece, A for length 1, B for 2, ...
+def merged_paths(words: DataFrame, scores: dict[str, float], keys: list[str]) -> DataFrame:
+    """The segmentation of each ``word`` as ``cuts``: one letter per piece, A for length 1, B for 2, ...
 
     ``keys`` identify a row, ``word`` among them.  A character that no piece holds is
-    an edge of its own, far below every piece.  Of equal paths the one with the longer last piece wins.
+    an edge of its own.
     """
-    unknown = -2e9
-    table = pieces.select(F.xxhash64("piece").alias("key"), F.col("piece").alias("known"), "score")  # whole numbers join faster than text
+    spark, longest = words.sparkSession, max(map(len, scores))
+    table = spark.createDataFrame([(piece,) for piece in scores if len(piece) > 1], "known string").select(F.xxhash64("known").alias("key"), "known")
     edges = (words.select(*keys, F.explode(F.sequence(F.lit(1), F.length("word"))).alias("end"))
              .select(*keys, "end", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.col("end")))).alias("size"))
              .withColumn("piece", F.expr("substring(word, end - size + 1, size)"))
-             .withColumn("key", F.xxhash64("piece")).join(F.broadcast(table), "key", "left")
-             .withColumn("score", F.when(F.col("piece") == F.col("known"), F.col("score"))).where("score is not null or size = 1")
-             .select(*keys, F.struct("end", "size", F.coalesce("score", F.lit(unknown)).alias("score")).alias("edge")))
-
-    def state(paths: Column, score: Column, size: Column) -> Column:
-        return F.struct(paths.alias("paths"), score.alias("score"), size.alias("size"))
-
-    def close(best: Column) -> Column:
-        """The paths with the best one to the present end in front; pieces reach back no further than ``longest`` of them."""
-        cuts = F.concat(best["paths"][best["size"] - 1]["cuts"], F.char(best["size"] + 64))
-        return F.slice(F.concat(F.array(F.struct(best["score"].alias("score"), cuts.alias("cuts"))), best["paths"]), 1, longest)
+             .withColumn("key", F.xxhash64("piece")).join(F.broadcast(table), "key", "left")  # whole numbers join faster than text
+             .where("piece = known or size = 1").select(*keys, F.expr("end * 256 + size").alias("edge")))
+    shared = spark.sparkContext.broadcast(Neighbours(scores))  # a Python worker keeps what it learned for its next tasks
 
-    def step(best: Column, edge: Column) -> Column:
-        """``paths`` holds the best paths to earlier ends, latest first; every end begins with its edge of one character."""
-        total = best["paths"][edge["size"] - 1]["score"] + edge["score"]
-        return (F.when(edge["size"] == 1, state(close(best), best["score"] + edge["score"], edge["size"]))
-                .when(total >= best["score"], state(best["paths"], total, edge["size"])).otherwise(best))
+    @F.arrow_udf("string")
+    def fold(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for words, edges in batches:
+            yield pa.array([merged_path(word, own, shared.value) for word, own in zip(words.to_pylist(), edges.to_pylist())], pa.string())
 
-    start = state(F.array(F.struct(F.lit(0.0).alias("score"), F.lit("").alias("cuts"))), F.lit(0.0), F.lit(1))  # writes a first A
-    fold = F.aggregate(F.sort_array("edges"), start, step, lambda best: F.substring(close(best)[0]["cuts"], 2, 2**31 - 1))
-    return edges.groupBy(*keys).agg(F.collect_list("edge").alias("edges")).select(*keys, fold.alias("cuts"))
+    return edges.groupBy(*keys).agg(F.collect_list("edge").alias("edges")).select(*keys, fold("word", "edges").alias("cuts"))
 
 
 def encode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``id_column`` and ``ids`` (array of piece ids) of every row.
 
-    The segmentation has the highest sum of piece scores; characters outside the
-    piece table become their UTF-8 bytes.  Null and empty texts have no ids.  Repeated
+    The ids are those of the sentencepiece library for BPE models with byte fallback, no
+    normalisation and a leading space; characters outside the piece table become their UTF-8 bytes.  Null and empty texts have no ids.  Repeated
     rows are encoded each.
     """
-    model, spark, bins = read_model(model_path), docs.sparkSession, 8 * shuffle_parts(docs)  # small enough to sort edges in memory
+    model, bins = read_model(model_path), 8 * shuffle_parts(docs)  # small enough to sort edges in memory
     table = read_pieces(model)
-    pattern, joined, longest = unit_pattern(table), joints(table), max(map(len, table))
+    pattern, joined = unit_pattern(table), joints(table)
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
     byte_ids = [processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
     packed = pack(docs, text_column, per_partition=4, id=F.col(id_column))
@@ -120,7 +149,7 @@ def encode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_col
     # Dealt by bin alone, all groups below stay where they are.
     asked = packed.groupBy("block").applyInArrow(ask, "bin int, block int, word string").repartition(bins, "bin")
     words = asked.groupBy("bin", "word").agg(F.collect_list("block").alias("blocks"))
-    paths = best_paths(words, piece_table(spark, model), longest, ["bin", "word", "blocks"])
+    paths = merged_paths(words, {piece: score for piece, (_, score) in table.items()}, ["bin", "word", "blocks"])
     answers = (paths.select("bin", "word", "cuts", F.explode("blocks").alias("block")).groupBy("block", "bin")
                .agg(F.transform(F.array_sort(F.collect_list(F.struct("word", "cuts"))), lambda x: x["cuts"]).alias("cuts")))
 
