@@ -157,6 +157,16 @@ def test_language_identification(spark, odd_docs):
     assert {row.lang_pred for row in language.predict(odd_docs, language.fit(empty(odd_docs))).collect()} == {"und"}
 
 
+def test_languages_of_many_copies_are_learned(spark):
+    few = [("en", "the and that with have this"), ("de", "der und nicht mit eine über")]
+    docs = spark.range(40_000).select(F.expr("if(id % 2 = 0, 'en', 'de')").alias("lang"), F.when(F.col("id") % 2 == 0, few[0][1]).otherwise(few[1][1]).alias("text"))
+    found = language.predict(spark.createDataFrame(few, "lang string, text string"), language.fit(docs)).collect()
+    assert all(row.lang == row.lang_pred for row in found)
+    many = spark.range(60_000).selectExpr("'en' as label", "concat('text ', if(id < 30000, id % 3, id % 5000)) as text")
+    labels, drawn = language.draw(many, 500)
+    assert labels == ["en"] and 400 < drawn.count() < 600 and drawn.count() == drawn.distinct().count()
+
+
 def test_token_counts_equal_the_library(odd_docs, tokenizers):
     path = os.path.join(tokenizers, "piece_bpe_32k.model")
     library, rows = sentencepiece.SentencePieceProcessor(model_file=path), by_id(token_counts.token_counts(odd_docs, path, limit=100))

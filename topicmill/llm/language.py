@@ -72,17 +72,25 @@ def _family(language: str) -> str:
     return next((name for name, members in FAMILIES.items() if language in members), language)
 
 
+def draw(source: DataFrame, per_language: int) -> tuple[list[str], DataFrame]:
+    """All labels, and about ``per_language`` distinct texts of each (all, if there are fewer), however often each occurs."""
+    sizes = {r.label: r.n for r in source.groupBy("label").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
+    if not sizes:
+        return [], source
+    part = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
+    limits = F.create_map(*[F.lit(x) for label, n in sizes.items() for x in (label, per_language / n)])
+    return sorted(sizes), source.where(part < F.element_at(limits, F.col("label"))).distinct().sortWithinPartitions("label", "text")
+
+
 def fit(labelled: DataFrame, per_language: int = 500, text_column: str = "text", label_column: str = "lang") -> LanguageModel:
-    """Learn from about ``per_language`` texts of each label, chosen by a hash of the text.
+    """Learn from about ``per_language`` distinct texts of each label, chosen by a hash of the text.
 
     Rows with a null text or label are left out.  Without any labelled text every prediction is ``und``.
     """
     source = labelled.select(F.col(text_column).cast("string").alias("text"), F.col(label_column).cast("string").alias("label")).dropna()
-    sizes = {r.label: r["count"] for r in source.groupBy("label").count().collect()}
-    if not sizes:
+    labels, drawn = draw(source, per_language)
+    if not labels:
         return LanguageModel({}, {})
-    part = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    limits = F.create_map(*[F.lit(x) for label, n in sizes.items() for x in (label, per_language / n)])
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = letter_table()
@@ -90,9 +98,9 @@ def fit(labelled: DataFrame, per_language: int = 500, text_column: str = "text",
             found, _ = letter_runs(batch["text"].to_pylist(), letters)
             yield pa.RecordBatch.from_arrays([batch["label"], pa.array(list(found), pa.list_(pa.float64()))], ["label", "x"])
 
-    sample = write_scratch(source.where(part < F.element_at(limits, F.col("label"))).mapInArrow(features, "label string, x array<double>"), "language-sample")
+    sample = write_scratch(drawn.mapInArrow(features, "label string, x array<double>"), "language-sample")
     families: dict[str, list[str]] = {}
-    for language in sorted(sizes):
+    for language in labels:
         families.setdefault(_family(language), []).append(language)
     vectors = sample.select("label", array_to_vector("x").alias("features")).coalesce(4)
 
