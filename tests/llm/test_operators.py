@@ -108,6 +108,17 @@ def test_fingerprints_of_next_and_edited_text(odd_docs):
     assert syncmers.edited("abcdef", "xy") == "abcxy" and syncmers.document_fingerprints(empty(odd_docs)).count() == 0
 
 
+def test_a_short_passage_shared_by_long_texts_is_placed(spark):
+    rng = random.Random(6)
+    new = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    rows = []
+    for i in range(0, 40, 2):
+        shared = new(2000)
+        rows += [(i, new(100_000) + shared + new(100_000)), (i + 1, new(50_000) + shared + new(150_000))]
+    found = by_id(syncmers.document_fingerprints(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert all(found[i].near_next > 0 for i in range(0, 40, 2)) and all(0.4 < row.near_edited < 0.6 for row in found.values())
+
+
 def test_token_files_round_trip(spark, odd_docs, tokenizers):
     path, source = new_folder(spark, "test-tokens"), os.path.join(tokenizers, "word_bpe_49k.json")
     token_files.store_documents(odd_docs, source, path, end_id=2)

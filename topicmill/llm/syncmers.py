@@ -3,7 +3,8 @@
 A k-mer of characters is a closed syncmer if the smallest of its inner s-mers
 is the first or the last one.  Whether a k-mer is chosen depends on nothing
 outside it, so a passage has the same anchors in every document.  A fingerprint
-keeps the ``size`` anchors with the smallest hashes, each with its position.
+keeps the anchors whose hashes are below a fixed limit, so it grows with the text, and
+the ``size`` smallest at least, each with its position.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from .words import text_slices
 
 K, S = 12, 4
 FACTOR, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+LIMIT = 1 << 27  # of 32-bit hashes: one anchor in 32, about one in 150 characters
 Anchors = dict[int, int]
 
 
@@ -39,7 +41,7 @@ def _folded(values: np.ndarray, starts: list[int], length: int) -> np.ndarray:
 
 
 def anchors(texts: list[str], size: int = 64) -> list[Anchors]:
-    """Per text, the ``size`` smallest anchor hashes with the position of their first occurrence.
+    """Per text, the anchor hashes below ``LIMIT``, the ``size`` smallest at least, with the position of their first occurrence.
 
     A text shorter than ``K`` characters is one anchor by itself; an empty text has none.
     """
@@ -71,8 +73,9 @@ def anchors(texts: list[str], size: int = 64) -> list[Anchors]:
     new[1:] = (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1])
     owner, hashes, places = owner[new], hashes[new], places[new]
     first = np.searchsorted(owner, np.arange(len(texts) + 1))
+    below = np.bincount(owner[hashes < LIMIT], minlength=len(texts))
     for i in np.unique(owner).tolist():
-        own = slice(first[i], min(first[i] + size, first[i + 1]))
+        own = slice(first[i], min(first[i] + max(size, below[i]), first[i + 1]))
         found[i] = dict(zip(hashes[own].tolist(), places[own].tolist()))
     return found
 
@@ -80,11 +83,12 @@ def anchors(texts: list[str], size: int = 64) -> list[Anchors]:
 def likeness(a: Anchors, b: Anchors, size: int = 64) -> float:
     """Share of anchors that two texts have in common and in the same order (0 to 1).
 
-    Estimated from the smallest hashes of both together; two empty texts are alike.
+    Estimated from the hashes up to which both are complete; two empty texts are alike.
     """
     if not a or not b:
         return float(not a and not b)
-    union = sorted(a.keys() | b.keys())[:size]
+    reach = min((max(LIMIT - 1, max(own)) for own in (a, b) if len(own) >= size), default=1 << 32)
+    union = [h for h in a.keys() | b.keys() if h <= reach]
     shared = sorted((a[h], b[h]) for h in union if h in a and h in b)
     chain: list[int] = []  # the smallest last positions of rising runs of each length
     for _, place in shared:
