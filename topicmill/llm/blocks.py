@@ -7,6 +7,7 @@ shuffled grows with distinct keys instead of tokens.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,15 +38,20 @@ def freeze(rows: pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def pack(docs: DataFrame, text_column: str, per_partition: int = 1, carried: Column | None = None, **extra: Column) -> DataFrame:
+def pack(docs: DataFrame, text_column: str, per_partition: int = 1, carried: Column | None = None, most_bytes: int | None = None,
+         **extra: Column) -> DataFrame:
     """``block`` and ``rows``: the documents' texts (column ``text``) and ``extra`` columns, compressed.
 
     There are ``per_partition`` blocks for each shuffle partition; smaller blocks need less memory but
-    ask more often for the same keys.  ``carried`` is one more column of that name, which has no say in the block.
+    ask more often for the same keys.  With ``most_bytes`` there are so many that a block has about that much text
+    at most, however large the corpus.  ``carried`` is one more column of that name, which has no say in the block.
     """
     own = [*[column.alias(name) for name, column in extra.items()], F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text")]
     source = docs.select(*own, *([] if carried is None else [carried.alias("carried")]))
     blocks = per_partition * shuffle_parts(docs)
+    if most_bytes:
+        size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        blocks = max(blocks, math.ceil(size / most_bytes))
     names = source.columns
     placed = source.select(F.pmod(F.xxhash64(*names[:len(own)]), F.lit(blocks)).cast("int").alias("block"), *names)
 

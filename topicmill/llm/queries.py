@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from ..workspace import new_folder
-from . import language, line_dedup, lm_scoring, mixing, piece_lattice, simhash, syncmers, token_counts, token_files, topk
+from . import (filter_audit, language, line_dedup, lm_scoring, mixing, piece_lattice, simhash, suffix_dedup, syncmers, token_counts,
+               token_files, topk)
 
 
 def _tokenizer(name: str) -> str:
@@ -79,3 +80,15 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     model = _tokenizer("piece_bpe_32k.model")
     encoded = piece_lattice.encode(read_table(spark, data_dir, "documents"), model)
     return piece_lattice.decode(encoded.withColumn("n_tokens", F.size("ids")), model)
+
+
+def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that stand in more than one place."""
+    left = suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each language's documents in every order in which they can run."""
+    return filter_audit.audit(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
