@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -145,6 +146,7 @@ def remove_repeats(docs: DataFrame, least: int = 200, id_column: str = "doc_id",
 
     def texts(packed: pa.Table) -> tuple[pa.Table, bytes, np.ndarray]:
         rows = unpack(packed["rows"])
+        rows = rows.take(pc.sort_indices(rows, [("id", "ascending"), ("text", "ascending")])).combine_chunks()  # rows arrive in any order
         return rows, *text_bytes(rows["text"].combine_chunks())
 
     def dealt(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int]]]:
