@@ -164,9 +164,9 @@ def score_texts(docs: DataFrame, training: Column, held_out: Column | None = Non
     rows every token is equally unlikely.  Words and pairs are told apart by 64-bit hashes.
     """
     training = F.coalesce(training, F.lit(False))
-    packed = pack(docs, text_column, id=F.col(id_column), training=training, held_out=~training if held_out is None else held_out)
+    packed = pack(docs, text_column, most_bytes=4 << 20, id=F.col(id_column), training=training, held_out=~training if held_out is None else held_out)
     kind = docs.schema[id_column].dataType.simpleString()
-    asked = packed.groupBy("block").applyInArrow(_ask(shuffle_parts(docs)), "bin int, block int, grams int, keys binary, seen binary")
+    asked = packed.groupBy("block").applyInArrow(_ask(2 * shuffle_parts(docs)), "bin int, block int, grams int, keys binary, seen binary")
     answers = asked.groupBy("bin", "grams").applyInArrow(_answer, "block int, bin int, grams int, known long, totals binary")
     counted = write_scratch(packed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         _attach, f"id {kind}, held_out boolean, training boolean, n_tokens long, n_known long, base double, counts binary, words long"), "lm-counts")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from .blocks import pack, unpack
+from .blocks import freeze, pack, unpack
 from .pieces import SPACE, read_model, read_pieces, unit_pattern
 from .ranges import shuffle_parts
 
@@ -43,7 +43,7 @@ def merged(text: str, scores: dict[str, float]) -> list[str]:
 class Neighbours(dict):
     """Whether merging leaves two pieces side by side, or one piece whole after ``""``; emptied at ``most`` pairs, to bound memory."""
 
-    def __init__(self, scores: dict[str, float], most: int = 1_000_000):
+    def __init__(self, scores: dict[str, float], most: int = 200_000):
         super().__init__()
         self.scores, self.most = scores, most
 
@@ -88,6 +88,15 @@ def cut_words(words: list[str], joints: np.ndarray) -> tuple[np.ndarray, list[st
     return np.searchsorted(cuts, ends), [whole[a:b] for a, b in itertools.pairwise(places)]
 
 
+def freeze_words(words: list[str] | pa.Array) -> bytes:
+    return freeze(pa.RecordBatch.from_arrays([pa.array(words, pa.string())], ["word"]))
+
+
+def thaw_words(frozen: pa.ChunkedArray) -> pa.Array:
+    """The words of all frozen lists, one after another."""
+    return unpack(frozen)["word"].combine_chunks() if len(frozen) else pa.array([], pa.string())
+
+
 def merged_paths(words: DataFrame, scores: dict[str, float], keys: list[str]) -> DataFrame:
     """The segmentation of each ``word`` as ``cuts``: one letter per piece, A for length 1, B for 2, ...
 
@@ -101,12 +110,12 @@ def merged_paths(words: DataFrame, scores: dict[str, float], keys: list[str]) ->
              .withColumn("piece", F.expr("substring(word, end - size + 1, size)"))
              .withColumn("key", F.xxhash64("piece")).join(F.broadcast(table), "key", "left")  # whole numbers join faster than text
              .where("piece = known or size = 1").select(*keys, F.expr("end * 256 + size").alias("edge")))
-    shared = spark.sparkContext.broadcast(Neighbours(scores))  # a Python worker keeps what it learned for its next tasks
 
     @F.arrow_udf("string")
     def fold(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        neighbours = Neighbours(scores)  # goes with the task, so that workers don't fill up
         for words, edges in batches:
-            yield pa.array([merged_path(word, own, shared.value) for word, own in zip(words.to_pylist(), edges.to_pylist())], pa.string())
+            yield pa.array([merged_path(word, own, neighbours) for word, own in zip(words.to_pylist(), edges.to_pylist())], pa.string())
 
     return edges.groupBy(*keys).agg(F.collect_list("edge").alias("edges")).select(*keys, fold("word", "edges").alias("cuts"))
 
@@ -118,12 +127,12 @@ def encode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_col
     normalisation and a leading space; characters outside the piece table become their UTF-8 bytes.  Null and empty texts have no ids.  Repeated
     rows are encoded each.
     """
-    model, bins = read_model(model_path), 8 * shuffle_parts(docs)  # small enough to sort edges in memory
+    model, bins = read_model(model_path), 2 * shuffle_parts(docs)
     table = read_pieces(model)
     pattern, joined = unit_pattern(table), joints(table)
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
     byte_ids = [processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-    packed = pack(docs, text_column, per_partition=4, id=F.col(id_column))
+    packed = pack(docs, text_column, most_bytes=4 << 20, id=F.col(id_column))
 
     def distinct(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[list[str]]]:
         """Words per text and each word's number; where each number's parts begin and their places; the distinct parts, sorted within bins."""
@@ -140,18 +149,28 @@ def encode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_col
         place = dict(zip(itertools.chain(*binned), itertools.count()))
         return np.array(counts, np.int64), np.concatenate(order), begins, np.fromiter(map(place.__getitem__, parts), np.int32, len(parts)), binned
 
-    def ask(table: pa.Table) -> pa.Table:
-        *_, binned = distinct(unpack(table["rows"])["text"])
-        sizes = [len(own) for own in binned]
-        return pa.table({"bin": np.repeat(np.arange(bins, dtype=np.int32), sizes), "block": np.full(sum(sizes), table["block"][0].as_py(), np.int32),
-                         "word": pa.array([part for own in binned for part in own], pa.string())})
-
-    # Dealt by bin alone, all groups below stay where they are.
-    asked = packed.groupBy("block").applyInArrow(ask, "bin int, block int, word string").repartition(bins, "bin")
-    words = asked.groupBy("bin", "word").agg(F.collect_list("block").alias("blocks"))
-    paths = merged_paths(words, {piece: score for piece, (_, score) in table.items()}, ["bin", "word", "blocks"])
-    answers = (paths.select("bin", "word", "cuts", F.explode("blocks").alias("block")).groupBy("block", "bin")
-               .agg(F.transform(F.array_sort(F.collect_list(F.struct("word", "cuts"))), lambda x: x["cuts"]).alias("cuts")))
+    def ask(packed: pa.Table) -> pa.Table:
+        """The block's distinct parts, compressed bin by bin."""
+        *_, binned = distinct(unpack(packed["rows"])["text"])
+        full = [i for i, own in enumerate(binned) if own]
+        return pa.table({"bin": pa.array(full, pa.int32()), "block": np.full(len(full), packed["block"][0].as_py(), np.int32),
+                         "words": pa.array([freeze_words(binned[i]) for i in full], pa.binary())})
+
+    def once(asked: pa.Table) -> pa.Table:
+        """Every part of a bin once, whatever the number of blocks that ask for it."""
+        own = pc.unique(thaw_words(asked["words"]))
+        return pa.table({"bin": np.full(len(own), asked["bin"][0].as_py(), np.int32), "word": own})
+
+    def answer(asked: pa.Table, paths: pa.Table) -> pa.Table:
+        """The cuts of each block's parts, in the order of its question."""
+        known, cuts = paths["word"].combine_chunks(), paths["cuts"].combine_chunks()
+        found = [freeze_words(cuts.take(pc.index_in(thaw_words(asked["words"].slice(i, 1)), known))) for i in range(asked.num_rows)]
+        return pa.table({"home": asked["block"], "bin": asked["bin"], "cuts": pa.array(found, pa.binary())})
+
+    asked = packed.groupBy("block").applyInArrow(ask, "bin int, block int, words binary")
+    words = asked.groupBy("bin").applyInArrow(once, "bin int, word string").repartition(bins, "bin")  # all groups of the lattice stay where they are
+    paths = merged_paths(words, {piece: score for piece, (_, score) in table.items()}, ["bin", "word"])
+    answers = asked.groupBy("bin").cogroup(paths.groupBy("bin")).applyInArrow(answer, "home int, bin int, cuts binary")
 
     def spell(word: str, cuts: str) -> list[int]:
         """Ids of a word's pieces; what is no piece becomes its UTF-8 bytes."""
@@ -164,7 +183,7 @@ def encode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_col
     def assemble(packed: pa.Table, answers: pa.Table) -> pa.Table:
         docs = unpack(packed["rows"])
         counts, order, begins, places, binned = distinct(docs["text"])
-        cuts = (own for row in answers.sort_by("bin")["cuts"] for own in row.values.to_pylist())
+        cuts = thaw_words(answers.sort_by("bin")["cuts"]).to_pylist()
         parts = pa.array([spell(part, own) for part, own in zip(itertools.chain(*binned), cuts)], pa.list_(pa.int32())).take(pa.array(places))
         words = pa.ListArray.from_arrays(parts.offsets.take(pa.array(begins)), parts.values)
         entry = words.take(pa.array(order))
@@ -172,7 +191,7 @@ def encode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_col
         return pa.table({"id": docs["id"], "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), entry.values)})
 
     kind = docs.schema[id_column].dataType.simpleString()
-    return packed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(assemble, f"id {kind}, ids array<int>").withColumnRenamed("id", id_column)
+    return packed.groupBy("block").cogroup(answers.groupBy("home")).applyInArrow(assemble, f"id {kind}, ids array<int>").withColumnRenamed("id", id_column)
 
 
 def surfaces(processor: sentencepiece.SentencePieceProcessor) -> pa.Array:
