@@ -6,7 +6,7 @@ from topicmill.functions.text import lowercase
 from topicmill.operators.reports import cluster_distinctive_terms, cluster_sizes
 from topicmill.plans import catalog
 from topicmill.sources import store
-from topicmill.sources.posts import current_posts, parse_posts
+from topicmill.sources.posts import author_lines, current_posts, parse_posts, posts_from_lines, utc_time
 from topicmill.streaming import feed
 
 LINES = {
@@ -71,3 +71,21 @@ def test_sizes_and_distinctive_terms(spark):
     assert sorted(map(tuple, cluster_sizes(rows).collect())) == [(0, 1, 0.5), (1, 1, 0.5)]
     got = sorted((r.cluster, r.rank, r.token, r.n, round(r.score, 4)) for r in cluster_distinctive_terms(rows).collect())
     assert got == [(0, 1, "alpha", 2, 0.5754), (1, 1, "gamma", 1, 0.6931)]
+
+
+def test_names_that_are_no_strings_give_no_author_line(spark):
+    values = ['{"id":1,"text":"a","user":{"name":7}}', '{"id":2,"text":"b","user":{"name":"7"}}', '{"id":3,"text":"c","user":{"name":null}}', '{"id":4,"text":"d"}']
+    lines = spark.createDataFrame(list(enumerate(values)), "seq long, value string")
+    assert [r.line for r in author_lines(posts_from_lines(lines, keys=("seq", "value"))).collect()] == ["7:: b"]
+
+
+def test_times_are_utc_in_any_session(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    times = {"2024-05-01T10:00:00": 1714557600, "2024-05-01T10:00:00.250Z": 1714557600, "2024-05-01T12:00:00+02:00": 1714557600, "2024-05-01": 1714521600,
+             "yesterday": None, None: None}
+    rows = spark.createDataFrame([(text,) for text in times], "t string")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert {r.t: r.s for r in rows.select("t", F.unix_timestamp(utc_time(F.col("t"))).alias("s")).collect()} == times
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

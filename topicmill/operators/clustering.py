@@ -19,13 +19,15 @@ import time
 import numpy as np
 from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.batch import (MAX_CENTRE_BYTES, broadcast_centres, distance_to_cluster, nearest_centre,
                                nearest_centre_udf)
-from ..functions.vectors import squared_norm
+from ..functions.vectors import arrays_to_vector, squared_norm
 from ..workspace import stable
 
 DEFAULT_K = 10
@@ -105,31 +107,14 @@ def assign_clusters(table: DataFrame, centres: DataFrame) -> DataFrame:
 
 def mean_centres(assigned: DataFrame, cluster_col: str = "cluster", width: int | None = None) -> DataFrame:
     """``cluster, centre``: the mean vector of each cluster's rows (dense)."""
-    spark = assigned.sparkSession
-    sums = (assigned.select(cluster_col, F.explode(F.arrays_zip("bucket_ids", "weights")).alias("e"))
-            .groupBy(cluster_col, F.col("e.bucket_ids").alias("bucket"))
-            .agg(F.sum("e.weights").alias("s")))
-    counts = assigned.groupBy(cluster_col).agg(F.count("*").alias("n"))
     if width is None:
         width = int(assigned.select(F.max(F.array_max("bucket_ids"))).first()[0] or 0) + 1
-    clusters = sorted(r[cluster_col] for r in counts.select(cluster_col).limit(MAX_CENTRE_BYTES // (8 * width) + 1).collect())
-    if len(clusters) * width * 8 > MAX_CENTRE_BYTES:
-        raise ValueError(f"the centres of {len(clusters)} clusters or more, of width {width}, exceed the broadcast limit")
-    rows = (sums.join(counts, cluster_col)
-            .groupBy(cluster_col)
-            .agg(F.collect_list(F.struct("bucket", (F.col("s") / F.col("n")).alias("v"))).alias("entries"))
-            .collect())
-    out = []
-    for r in rows:
-        vec = np.zeros(width)
-        for e in r["entries"]:
-            vec[e["bucket"]] = e["v"]
-        out.append((int(r[cluster_col]), vec.tolist()))
-    present = {c for c, _ in out}
-    out.extend((int(c), [0.0] * width) for c in clusters if c not in present)
-    schema = T.StructType([T.StructField("cluster", T.IntegerType(), False),
-                           T.StructField("centre", T.ArrayType(T.DoubleType(), False), False)])
-    return spark.createDataFrame(sorted(out), schema)
+    most = MAX_CENTRE_BYTES // (8 * width)
+    if assigned.select(cluster_col).distinct().limit(most + 1).count() > most:
+        raise ValueError(f"the centres of more than {most} clusters of width {width} exceed the broadcast limit")
+    vector = arrays_to_vector("bucket_ids", "weights", width)
+    means = assigned.select(F.col(cluster_col).cast("int").alias("cluster"), vector.alias("_v")).groupBy("cluster").agg(Summarizer.mean(F.col("_v")).alias("_mean"))
+    return means.select("cluster", vector_to_array("_mean").alias("centre"))
 
 
 def silhouette(assigned: DataFrame, features_col: str = "features", cluster_col: str = "cluster",
@@ -209,9 +194,10 @@ def sweep_k(vectors_table: DataFrame, ks=range(10, 101, 10), algorithm: str = "k
     rows, best = [], None
     for k in ks:
         model = fit(data, algorithm, int(k), max_iter, seed)
-        assigned = assign_with_model(model, data)
+        assigned = assign_with_model(model, data).select("features", "bucket_ids", "weights", "cluster").persist()
         w, used = wss_and_used(model, assigned)
         s = silhouette(assigned, known_clusters=used)
+        assigned.unpersist()
         rows.append((int(k), s, w))
         if keep_best and (best is None or s is not None and (best[1] is None or s >= best[1])):
             best = (int(k), s, model)
@@ -243,11 +229,12 @@ def lloyd_from_first_rows(table: DataFrame, k: int = DEFAULT_K, max_iter: int =
     centre of the row's cluster).
     """
     spark = table.sparkSession
-    data = stable(table.select("post_id", "user_id", "bucket_ids", "weights"))
     if width is None:
-        width = int(data.select(F.max(F.array_max("bucket_ids"))).first()[0] or 0) + 1
-    firsts = (data.select(key).distinct().orderBy(key).limit(int(k))
-              .join(data.dropDuplicates([key]), key).orderBy(key).collect())
+        width = int(table.select(F.max(F.array_max("bucket_ids"))).first()[0] or 0) + 1
+    vector = arrays_to_vector("bucket_ids", "weights", width)
+    data = stable(table.select("post_id", "user_id", "bucket_ids", "weights", vector.alias("_vector")))
+    ids = [row[0] for row in data.select(key).distinct().orderBy(key).limit(int(k)).collect()]
+    firsts = data.where(F.col(key).isin(ids)).dropDuplicates([key]).select(key, "bucket_ids", "weights").orderBy(key).collect()
     centres = np.zeros((len(firsts), width))
     for j, r in enumerate(firsts):
         centres[j, r["bucket_ids"]] = r["weights"]
@@ -259,7 +246,7 @@ def lloyd_from_first_rows(table: DataFrame, k: int = DEFAULT_K, max_iter: int =
         bc_prev = broadcast_centres(spark, previous) if previous is not None else None
         near = nearest_centre_udf(bc_now, bc_prev)(F.col("bucket_ids"), F.col("weights"))
         step = data.withColumn("_near", near).select(
-            "post_id", "user_id", "bucket_ids", "weights",
+            "post_id", "user_id", "bucket_ids", "weights", "_vector",
             F.col("_near.cluster").alias("cluster"), F.col("_near.changed").alias("changed")).persist()
         if assigned is not None:
             assigned.unpersist()
@@ -269,19 +256,12 @@ def lloyd_from_first_rows(table: DataFrame, k: int = DEFAULT_K, max_iter: int =
         for old in shipped:
             old.unpersist()
         shipped = [b for b in (bc_now, bc_prev) if b is not None]
-        counts = {r["cluster"]: (r["n"], r["changed"]) for r in
-                  assigned.groupBy("cluster").agg(F.count("*").alias("n"),
-                                                  F.sum(F.col("changed").cast("long")).alias("changed")).collect()}
-        sums = (assigned.select("cluster", F.explode(F.arrays_zip("bucket_ids", "weights")).alias("e"))
-                .groupBy("cluster", F.col("e.bucket_ids").alias("bucket"))
-                .agg(F.sum("e.weights").alias("s")))
+        moved = assigned.groupBy("cluster").agg(Summarizer.mean(F.col("_vector")).alias("mean"), F.sum(F.col("changed").cast("long")).alias("changed")).collect()
         new = centres.copy()
-        for c in counts:
-            new[c, :] = 0.0
-        for r in sums.collect():
-            new[r["cluster"], r["bucket"]] = r["s"] / counts[r["cluster"]][0]
+        for row in moved:
+            new[row["cluster"]] = row["mean"].toArray()
         previous, centres = centres, new
-        if sum(int(v[1]) for v in counts.values()) == 0:
+        if not any(row["changed"] for row in moved):
             break
     return assigned.select(
         "post_id", "user_id", F.col("cluster").cast("int").alias("cluster"),

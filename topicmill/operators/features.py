@@ -82,9 +82,11 @@ class FeatureSet:
     idf_model: IDFModel
     width: int
 
-    def table(self) -> DataFrame:
-        """The five stored columns: ids, tokens, ascending bucket ids, weights."""
+    def table(self, keep_vectors: bool = False) -> DataFrame:
+        """The five stored columns: ids, tokens, ascending bucket ids, weights; with ``keep_vectors`` also ``features``."""
         out = self.vectors.select("post_id", "user_id", "tokens", "features")
+        if keep_vectors:
+            return with_arrays(out.withColumn("_vector", F.col("features")), "features", "bucket_ids", "weights").withColumnRenamed("_vector", "features")
         return with_arrays(out, "features", "bucket_ids", "weights")
 
     def tf_table(self) -> DataFrame:

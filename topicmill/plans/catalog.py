@@ -24,7 +24,7 @@ from ..operators.sketches import approx_top_terms as _approx_top_terms
 from ..sources import store
 from ..sources.posts import author_lines as _author_lines
 from ..sources.posts import current_posts as _current_posts
-from ..sources.posts import posts_table, read_posts_csv, write_posts_csv
+from ..sources.posts import posts_from_lines, posts_table, read_posts_csv, write_posts_csv
 from ..sources.tables import PostTables, read_table
 from ..streaming import feed
 from ..streaming import jobs as sj
@@ -53,10 +53,8 @@ def _features(spark: SparkSession, data_dir: str, width: int = ft.DEFAULT_WIDTH)
 
 
 def _feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table with its vector column, persisted for fitting."""
-    fs = _features(spark, data_dir)
-    table = fs.table()
-    return ft.feature_vectors(table, fs.width).persist()
+    """The feature table with the vectors it comes from."""
+    return _features(spark, data_dir).table(keep_vectors=True)
 
 
 def _text_step(spark: SparkSession, data_dir: str, fn) -> DataFrame:
@@ -300,7 +298,7 @@ def read_posts_json(spark, data_dir):
 
 
 def author_lines(spark, data_dir):
-    return _author_lines(feed.feed_posts(_lines(spark, data_dir)))
+    return _author_lines(posts_from_lines(_lines(spark, data_dir), keys=("seq", "value")))
 
 
 def current_posts(spark, data_dir):

@@ -8,8 +8,8 @@ and a quoted empty field ``""`` is the empty string.
 
 JSON: one object per line.  Lines are parsed with a declared schema by
 ``from_json`` (JSON escapes decoded; unknown fields ignored).  A post is an
-object with an integer ``id``; blank lines, truncated JSON and rate-limit or
-delete notices are not posts.
+object with an integer ``id``; blank lines, truncated JSON, objects that name a
+field twice, and rate-limit or delete notices are not posts.
 """
 
 from __future__ import annotations
@@ -118,11 +118,17 @@ def current_posts(lines: DataFrame) -> DataFrame:
     return latest.join(deleted, "post_id", "left_anti").select("post_id", "last.user_id", "last.text")
 
 
+def utc_time(text: Column) -> Column:
+    """An ISO-8601 time as a timestamp, null if it is none; a time without a zone is in UTC, whatever the session's zone."""
+    zoned = F.coalesce(F.concat(text, F.lit("Z")).try_cast("timestamp"), F.concat(text, F.lit("T00:00:00Z")).try_cast("timestamp"), text.try_cast("timestamp"))
+    return F.when(text.endswith("Z"), text.try_cast("timestamp")).otherwise(zoned)
+
+
 def post_columns(prefix: str = "post") -> list[Column]:
     p = F.col(prefix)
     return [
         p["id"].alias("id"),
-        p["created_at"].try_cast("timestamp").alias("created_at"),
+        utc_time(p["created_at"]).alias("created_at"),
         p["lang"].alias("lang"),
         p["text"].alias("text"),
         p["reply_to"].alias("reply_to"),
@@ -154,12 +160,12 @@ def read_posts_json(spark: SparkSession, path: str, strict: bool = False) -> Dat
     return parsed.where(F.col("post").isNotNull()).select("line_no", "value", *post_columns())
 
 
-def author_lines(posts: DataFrame, keys=("seq",)) -> DataFrame:
+def author_lines(posts: DataFrame, keys=("seq",), value_col: str = "value") -> DataFrame:
     """``keys, author, text, line`` where ``line = author + ':: ' + text``.
 
-    Only posts with a text and an author name give a row.
+    ``posts`` come with their raw lines.  Only posts with a text and a string as author name give a row.
     """
-    named = posts.where(F.col("user.name").isNotNull() & F.col("text").isNotNull())
+    named = posts.where(F.col("user.name").isNotNull() & F.col("text").isNotNull() & (_json_type(F.col(value_col), "$[0].user.name") == "STRING"))
     return named.select(*keys, F.col("user.name").alias("author"), "text",
                         F.concat(F.col("user.name"), F.lit(":: "), F.col("text")).alias("line"))
 
