@@ -10,9 +10,12 @@ positions numbered across range partitions.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..workspace import stable
+from .clustering import DEFAULT_K, fit_kmeans
 from .sampling import with_positions
 
 
@@ -105,3 +108,22 @@ def cluster_distinctive_terms(assigned: DataFrame, top_n: int = 10, tokens_col:
     order = Window.partitionBy("cluster").orderBy(F.desc("score"), F.asc("token"))
     return (scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= int(top_n))
             .select("cluster", "rank", "token", "n", "score"))
+
+
+def topic_profiles(assigned: DataFrame, k: int = DEFAULT_K, cluster_col: str = "cluster") -> DataFrame:
+    """``user_id, n_posts, profile``: the share of an author's posts in each of ``k`` clusters."""
+    counts = user_cluster_counts(assigned, cluster_col)
+    shares = [F.sum(F.when(F.col("cluster") == c, F.col("n_posts")).otherwise(0)) / F.sum("n_posts") for c in range(k)]
+    return counts.groupBy("user_id").agg(F.sum("n_posts").alias("n_posts"), F.array(*shares).alias("profile"))
+
+
+def user_communities(assigned: DataFrame, k: int = DEFAULT_K, cluster_col: str = "cluster") -> DataFrame:
+    """``user_id, n_posts, profile, community``: authors grouped by k-means on their topic profiles.
+
+    Each author is one point, however many posts they have.
+    """
+    profiles = stable(topic_profiles(assigned, k, cluster_col).withColumn("_v", array_to_vector("profile")))
+    if profiles.isEmpty():
+        return profiles.select("user_id", "n_posts", "profile", F.lit(0).alias("community"))
+    model = fit_kmeans(profiles, k, features_col="_v")
+    return model.transform(profiles).select("user_id", "n_posts", "profile", F.col("prediction").cast("int").alias("community"))

@@ -28,6 +28,7 @@ from ..sources.posts import posts_from_lines, posts_table, read_posts_csv, write
 from ..sources.tables import PostTables, read_table
 from ..streaming import feed
 from ..streaming import jobs as sj
+from ..streaming import topics
 from . import jobs
 from ..workspace import new_folder
 
@@ -358,3 +359,21 @@ def stream_assign_clusters(spark, data_dir):
     out, cp = new_folder(spark, "stream-topics"), new_folder(spark, "stream-topics-checkpoint")
     return sj.assign_stream(_line_stream(spark, data_dir), cleaner, folder, out, cp)
 
+
+def unique_post_stream(spark, data_dir):
+    """Each post of the feed once, although some lines are delivered again."""
+    out, cp = new_folder(spark, "unique"), new_folder(spark, "unique-checkpoint")
+    feed.run_to_table(topics.unique_posts(_line_stream(spark, data_dir)), out, cp)
+    return spark.read.parquet(out)
+
+
+def trending_terms(spark, data_dir):
+    """Each day's ten terms that the feed uses far more than in the week before."""
+    out = new_folder(spark, "terms")
+    counts = topics.count_terms(_line_stream(spark, data_dir), cleaner_for(spark, data_dir), f"{out}/tokens", f"{out}/counts", f"{out}/checkpoint", ended=True)
+    return topics.trending_terms(counts)
+
+
+def user_communities(spark, data_dir):
+    """Authors grouped by the mix of topics that they write about."""
+    return rp.user_communities(cluster_kmeans(spark, data_dir))
