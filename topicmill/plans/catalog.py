@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from ..functions import text as tx
 from ..operators import clustering as cl
 from ..operators import features as ft
+from ..operators import influence
 from ..operators import reports as rp
 from ..operators import sampling as sp
 from ..operators.cleaning import Cleaner, drop_empty_tokens, drop_null_text, explode_tokens as _explode
 from ..operators.cleaning import posts_of_user as _posts_of_user
 from ..operators.cleaning import tokenized
+from ..operators.phrases import find_phrases, join_phrases
 from ..operators.sketches import approx_top_terms as _approx_top_terms
 from ..sources import store
 from ..sources.posts import author_lines as _author_lines
@@ -377,3 +379,16 @@ def trending_terms(spark, data_dir):
 def user_communities(spark, data_dir):
     """Authors grouped by the mix of topics that they write about."""
     return rp.user_communities(cluster_kmeans(spark, data_dir))
+
+
+def phrase_tokens(spark, data_dir):
+    """Cleaned tokens with phrases joined; the phrases go to a table of their own."""
+    cleaned = _cleaned(spark, data_dir)
+    path = new_folder(spark, "phrases")
+    find_phrases(cleaned).write.mode("errorifexists").parquet(path)
+    return join_phrases(cleaned, spark.read.parquet(path))
+
+
+def author_influence(spark, data_dir):
+    """Authors of the feed by how much influential authors reply to them."""
+    return influence.author_influence(*influence.replies(_lines(spark, data_dir)))

@@ -7,13 +7,11 @@ final tables then hold each input line's result once.
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.feature import HashingTF, IDFModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from ..operators import sketches
 from ..operators.cleaning import Cleaner
@@ -25,16 +23,18 @@ def mine(lines: DataFrame, archive_path: str, checkpoint: str, keywords=feed.DEF
          manifest_path: str | None = None) -> DataFrame:
     """Filter a feed and archive the kept raw lines as gzip JSON lines.
 
-    Runs everything available, then publishes the manifest (one row per
-    committed file) as a new snapshot folder under ``manifest_path`` and
-    returns the archived lines.  Earlier snapshots are left as they are.
+    Runs everything available, then adds the files that are new since the last
+    run to the manifest table at ``manifest_path`` (one row per committed
+    file) and returns the archived lines.
     """
     spark = lines.sparkSession
     feed.archive_lines(feed.filter_posts(lines, keywords, languages), archive_path, checkpoint, max_records)
-    manifest = feed.archive_manifest(spark, archive_path)
     if manifest_path:
-        stamp = time.strftime("%Y%m%dT%H%M%SZ", time.gmtime())
-        manifest.write.mode("errorifexists").parquet(f"{manifest_path}/{stamp}-{uuid.uuid4().hex[:8]}")
+        try:
+            known = spark.read.schema(feed.MANIFEST_SCHEMA).parquet(manifest_path)
+        except AnalysisException:  # the first run
+            known = spark.createDataFrame([], feed.MANIFEST_SCHEMA)
+        feed.archive_manifest(spark, archive_path, known).write.mode("append").parquet(manifest_path)
     return feed.read_archive(spark, archive_path)
 
 
