@@ -236,5 +236,5 @@ def test_decoding_agrees_with_the_library(spark, tokenizers):
 
 
 def test_words_are_cut_where_no_piece_reaches_across():
-    begins, parts = piece_lattice.cut_words(["abcab", "c", "bca"], piece_lattice.joints(["ab", "bc", "a", "c"]))
-    assert parts == ["abc", "ab", "c", "bc", "a"] and begins.tolist() == [0, 2, 3, 5]
+    begins, parts, _ = piece_lattice.cut_words(["abcab", "c", "bca"], piece_lattice.joints(["ab", "bc", "a", "c"]))
+    assert parts.to_pylist() == ["abc", "ab", "c", "bc", "a"] and begins.tolist() == [0, 2, 3, 5]

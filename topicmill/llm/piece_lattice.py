@@ -13,12 +13,12 @@ import itertools
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -28,33 +28,69 @@ from .pieces import SPACE, read_model, read_pieces, unit_pattern
 from .ranges import shuffle_parts
 
 
-def merged(text: str, scores: dict[str, float]) -> list[str]:
-    """The symbols that byte-pair merging leaves of a short text: highest score first, then leftmost."""
-    symbols = list(text)
+class History(NamedTuple):
+    """How byte-pair merging (highest score first, then leftmost) puts a text together by itself."""
+    scores: list[float]  # of each merge, and one below all at the end
+    lefts: list[str]  # the first symbol before each merge and at the end
+    rights: list[str]  # the last symbol
+    whole: bool  # whether one symbol remains
+
+
+def merge_history(text: str, scores: dict[str, float]) -> History:
+    symbols, steps, lefts, rights = list(text), [], [text[0]], [text[-1]]
     while True:
         pairs = [scores.get(a + b, -np.inf) for a, b in itertools.pairwise(symbols)]
         best = max(pairs, default=-np.inf)
+        steps.append(best)
         if best == -np.inf:
-            return symbols
+            return History(steps, lefts, rights, len(symbols) == 1)
         at = pairs.index(best)
         symbols[at:at + 2] = [symbols[at] + symbols[at + 1]]
+        lefts.append(symbols[0])
+        rights.append(symbols[-1])
 
 
-class Neighbours(dict):
-    """Whether merging leaves two pieces side by side, or one piece whole after ``""``; emptied at ``most`` pairs, to bound memory."""
+class Histories(dict):
+    """The merge histories of pieces and single characters, worked out when asked for."""
 
-    def __init__(self, scores: dict[str, float], most: int = 200_000):
+    def __init__(self, scores: dict[str, float], most: int = 100_000):
         super().__init__()
         self.scores, self.most = scores, most
-
-    def __missing__(self, pair: tuple[str, str]) -> bool:
-        if len(self) >= self.most:
-            self.clear()
-        self[pair] = stay = merged("".join(pair), self.scores) == [piece for piece in pair if piece]
+        self.pairs: dict[tuple[str, str], bool] = {}  # answers so far; emptied at ``most``, to bound memory
+
+    def __missing__(self, text: str) -> History:
+        self[text] = history = merge_history(text, self.scores)
+        return history
+
+    def apart(self, pair: tuple[str, str]) -> bool:
+        """Whether merging leaves two pieces side by side, or one piece whole after ``""``."""
+        stay = self.pairs.get(pair)
+        if stay is None:
+            if len(self.pairs) >= self.most:
+                self.pairs.clear()
+            self.pairs[pair] = stay = self.grow(*pair)
         return stay
 
-
-def merged_path(word: str, edges: list[int], neighbours: Neighbours) -> str:
+    def grow(self, before: str, piece: str) -> bool:
+        """Both grow as they would alone until a pair across their border has the highest score."""
+        second = self[piece]
+        if not before or not second.whole:
+            return second.whole
+        first, i, j = self[before], 0, 0
+        while True:
+            left, right = first.scores[i], second.scores[j]
+            across = self.scores.get(first.rights[i] + second.lefts[j], -np.inf)
+            if across > left and across >= right:
+                return False
+            if left == right == -np.inf:
+                return True
+            if left >= right:
+                i += 1
+            else:
+                j += 1
+
+
+def merged_path(word: str, edges: list[int], histories: Histories) -> str:
     """The sizes of the pieces along the path, one letter each; an edge is 256 times its end plus its size.
 
     Exactly one edge to each end continues the path before it.
@@ -63,7 +99,7 @@ def merged_path(word: str, edges: list[int], neighbours: Neighbours) -> str:
     for edge in sorted(edges):
         end, size = edge >> 8, edge & 255
         start = end - size
-        if not sizes[end] and neighbours[word[start - sizes[start]:start], word[start:end]]:
+        if not sizes[end] and histories.apart((word[start - sizes[start]:start], word[start:end])):
             sizes[end] = size
     cuts, end = [], len(word)
     while end:
@@ -77,15 +113,27 @@ def joints(pieces: Iterable[str]) -> np.ndarray:
     return np.array(sorted({ord(a) << 21 | ord(b) for piece in pieces for a, b in itertools.pairwise(piece)} | {1 << 42}), np.int64)
 
 
-def cut_words(words: list[str], joints: np.ndarray) -> tuple[np.ndarray, list[str]]:
-    """Cut words between characters that no piece holds side by side: where each word's parts begin (plus the end), and the parts."""
-    whole = "".join(words)
-    letters = np.frombuffer(whole.encode("utf-32-le"), np.uint32).astype(np.int64)
-    pairs = letters[:-1] << 21 | letters[1:]
+class Letters:
+    """A text by characters and by UTF-8 bytes."""
+
+    def __init__(self, text: str):
+        self.codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
+        self.data = text.encode()
+        self.ends = np.cumsum(np.append(0, 1 + (self.codes >= 0x80) + (self.codes >= 0x800) + (self.codes >= 0x10000)))
+
+    def between(self, cuts: np.ndarray) -> pa.Array:
+        """The text between neighbouring cuts, given as numbers of characters."""
+        return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(self.ends[cuts].astype(np.int32)), pa.py_buffer(self.data))
+
+
+def cut_words(words: list[str], joints: np.ndarray) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """Cut words between characters that no piece holds side by side: where each word's parts begin (plus the end), the parts, and their hashes."""
+    letters = Letters("".join(words))
+    pairs = letters.codes[:-1] << 21 | letters.codes[1:]
     ends = np.cumsum([0, *map(len, words)])
     cuts = np.union1d(np.flatnonzero(joints[np.searchsorted(joints, pairs)] != pairs) + 1, ends)
-    places = cuts.tolist()
-    return np.searchsorted(cuts, ends), [whole[a:b] for a, b in itertools.pairwise(places)]
+    mixed = (letters.codes * 0x9E3779B1) ^ (letters.codes << 7)
+    return np.searchsorted(cuts, ends), letters.between(cuts), np.add.reduceat(mixed, cuts[:-1]) if len(cuts) > 1 else cuts[:0]
 
 
 def freeze_words(words: list[str] | pa.Array) -> bytes:
@@ -113,9 +161,9 @@ def merged_paths(words: DataFrame, scores: dict[str, float], keys: list[str]) ->
 
     @F.arrow_udf("string")
     def fold(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        neighbours = Neighbours(scores)  # goes with the task, so that workers don't fill up
+        histories = Histories(scores)
         for words, edges in batches:
-            yield pa.array([merged_path(word, own, neighbours) for word, own in zip(words.to_pylist(), edges.to_pylist())], pa.string())
+            yield pa.array([merged_path(word, own, histories) for word, own in zip(words.to_pylist(), edges.to_pylist())], pa.string())
 
     return edges.groupBy(*keys).agg(F.collect_list("edge").alias("edges")).select(*keys, fold("word", "edges").alias("cuts"))
 
@@ -131,30 +179,36 @@ def encode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_col
     table = read_pieces(model)
     pattern, joined = unit_pattern(table), joints(table)
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-    byte_ids = [processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
+    byte_ids = np.array([processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
     packed = pack(docs, text_column, most_bytes=4 << 20, id=F.col(id_column))
 
-    def distinct(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[list[str]]]:
-        """Words per text and each word's number; where each number's parts begin and their places; the distinct parts, sorted within bins."""
+    def opened(packed: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray, pa.Array, np.ndarray]:
+        """The block's ids, words per text and each word's number; where each number's parts begin and their places among the
+        distinct parts, which lie bin by bin; and where each bin begins."""
+        docs = unpack(packed["rows"])
+        docs = docs.take(pc.sort_indices(docs, [("id", "ascending"), ("text", "ascending")]))  # rows arrive in any order
         find, seen = re.compile(pattern).findall, defaultdict(itertools.count().__next__)
         counts, order = [], []
-        for text in (own.as_py() for own in texts):  # spaces are written as the space mark, and one leads
+        for text in (own.as_py() for own in docs["text"]):  # spaces are written as the space mark, and one leads
             words = find(SPACE + text.replace(" ", SPACE)) if text else []
             counts.append(len(words))
             order.append(np.fromiter(map(seen.__getitem__, words), np.int32, len(words)))
-        begins, parts = cut_words(list(seen), joined)
-        binned: list[list[str]] = [[] for _ in range(bins)]
-        for part in sorted(set(parts)):
-            binned[xxhash.xxh32_intdigest(part.encode()) % bins].append(part)
-        place = dict(zip(itertools.chain(*binned), itertools.count()))
-        return np.array(counts, np.int64), np.concatenate(order), begins, np.fromiter(map(place.__getitem__, parts), np.int32, len(parts)), binned
+        begins, parts, hashes = cut_words(list(seen), joined)
+        encoded = parts.dictionary_encode()
+        codes = encoded.indices.to_numpy()
+        where = hashes[np.unique(codes, return_index=True)[1]] % bins
+        by_bin = np.argsort(where, kind="stable")
+        place = np.empty(len(where), np.int32)
+        place[by_bin] = np.arange(len(where))
+        return (docs["id"], np.array(counts, np.int64), np.concatenate(order), begins, place[codes], encoded.dictionary.take(pa.array(by_bin)),
+                np.searchsorted(where[by_bin], np.arange(bins + 1)))
 
     def ask(packed: pa.Table) -> pa.Table:
         """The block's distinct parts, compressed bin by bin."""
-        *_, binned = distinct(unpack(packed["rows"])["text"])
-        full = [i for i, own in enumerate(binned) if own]
-        return pa.table({"bin": pa.array(full, pa.int32()), "block": np.full(len(full), packed["block"][0].as_py(), np.int32),
-                         "words": pa.array([freeze_words(binned[i]) for i in full], pa.binary())})
+        *_, parts, bounds = opened(packed)
+        full = np.flatnonzero(np.diff(bounds)).astype(np.int32)
+        return pa.table({"bin": full, "block": np.full(len(full), packed["block"][0].as_py(), np.int32),
+                         "words": pa.array([freeze_words(parts.slice(bounds[i], bounds[i + 1] - bounds[i])) for i in full], pa.binary())})
 
     def once(asked: pa.Table) -> pa.Table:
         """Every part of a bin once, whatever the number of blocks that ask for it."""
@@ -172,23 +226,31 @@ def encode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_col
     paths = merged_paths(words, {piece: score for piece, (_, score) in table.items()}, ["bin", "word"])
     answers = asked.groupBy("bin").cogroup(paths.groupBy("bin")).applyInArrow(answer, "home int, bin int, cuts binary")
 
-    def spell(word: str, cuts: str) -> list[int]:
-        """Ids of a word's pieces; what is no piece becomes its UTF-8 bytes."""
-        ids, start = [], 0
-        for end in itertools.accumulate(ord(cut) - 64 for cut in cuts):
-            piece, start = word[start:end], end
-            ids += [table[piece][0]] if piece in table else [byte_ids[byte] for byte in piece.encode()]
-        return ids
+    names, numbers = pa.array(list(table)), np.array([number for number, _ in table.values()], np.int32)
+
+    def spell(parts: pa.Array, cuts: pa.Array) -> pa.Array:
+        """Ids of each part's pieces; what is no piece becomes its UTF-8 bytes."""
+        letters = Letters("".join(parts.to_pylist()))
+        bounds = np.cumsum(np.append(0, Letters("".join(cuts.to_pylist())).codes - 64))
+        found = pc.index_in(letters.between(bounds), names)
+        known = found.is_valid().to_numpy(zero_copy_only=False)
+        start, size = letters.ends[bounds[:-1]], np.diff(letters.ends[bounds])
+        ends = np.cumsum(np.append(0, np.where(known, 1, size)))
+        ids = np.empty(ends[-1], np.int32)
+        ids[ends[:-1][known]] = numbers[found.drop_null().to_numpy()]
+        size = size[~known]
+        inside = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+        ids[np.repeat(ends[:-1][~known], size) + inside] = byte_ids[np.frombuffer(letters.data, np.uint8)[np.repeat(start[~known], size) + inside]]
+        pieces = np.cumsum(np.append(0, pc.utf8_length(cuts).to_numpy()))
+        return pa.ListArray.from_arrays(pa.array(ends[pieces], pa.int32()), pa.array(ids))
 
     def assemble(packed: pa.Table, answers: pa.Table) -> pa.Table:
-        docs = unpack(packed["rows"])
-        counts, order, begins, places, binned = distinct(docs["text"])
-        cuts = thaw_words(answers.sort_by("bin")["cuts"]).to_pylist()
-        parts = pa.array([spell(part, own) for part, own in zip(itertools.chain(*binned), cuts)], pa.list_(pa.int32())).take(pa.array(places))
+        found, counts, order, begins, places, known, _ = opened(packed)
+        parts = spell(known, thaw_words(answers.sort_by("bin")["cuts"])).take(pa.array(places))
         words = pa.ListArray.from_arrays(parts.offsets.take(pa.array(begins)), parts.values)
         entry = words.take(pa.array(order))
         ends = entry.offsets.to_numpy()[np.concatenate([[0], np.cumsum(counts)])]
-        return pa.table({"id": docs["id"], "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), entry.values)})
+        return pa.table({"id": found, "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), entry.values)})
 
     kind = docs.schema[id_column].dataType.simpleString()
     return packed.groupBy("block").cogroup(answers.groupBy("home")).applyInArrow(assemble, f"id {kind}, ids array<int>").withColumnRenamed("id", id_column)
