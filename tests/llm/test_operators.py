@@ -224,6 +224,8 @@ def test_lattice_gives_the_ids_of_the_library(spark, odd_docs, tokenizers):
     assert [rows[i].ids for i in range(len(lines))] == [library.encode(line) for line in lines]
     assert all(found[i].ids == library.encode(texts[i].text or "") for i in texts)
     assert piece_lattice.encode(empty(odd_docs), path).count() == 0
+    both = piece_lattice.encode(odd_docs, path, decoded="again").collect()
+    assert {row["doc_id"]: row["again"] for row in both} == {i: texts[i].text or "" for i in texts}
 
 
 def test_decoding_agrees_with_the_library(spark, tokenizers):

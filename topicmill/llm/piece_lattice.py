@@ -168,8 +168,8 @@ def merged_paths(words: DataFrame, scores: dict[str, float], keys: list[str]) ->
     return edges.groupBy(*keys).agg(F.collect_list("edge").alias("edges")).select(*keys, fold("word", "edges").alias("cuts"))
 
 
-def encode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``id_column`` and ``ids`` (array of piece ids) of every row.
+def encode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_column: str = "text", decoded: str | None = None) -> DataFrame:
+    """``id_column`` and ``ids`` (array of piece ids) of every row; with ``decoded``, also the text of these ids in a column of that name.
 
     The ids are those of the sentencepiece library for BPE models with byte fallback, no
     normalisation and a leading space; characters outside the piece table become their UTF-8 bytes.  Null and empty texts have no ids.  Repeated
@@ -226,6 +226,7 @@ def encode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_col
     paths = merged_paths(words, {piece: score for piece, (_, score) in table.items()}, ["bin", "word"])
     answers = asked.groupBy("bin").cogroup(paths.groupBy("bin")).applyInArrow(answer, "home int, bin int, cuts binary")
 
+    known_bytes = surfaces(processor)
     names, numbers = pa.array(list(table)), np.array([number for number, _ in table.values()], np.int32)
 
     def spell(parts: pa.Array, cuts: pa.Array) -> pa.Array:
@@ -250,10 +251,13 @@ def encode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_col
         words = pa.ListArray.from_arrays(parts.offsets.take(pa.array(begins)), parts.values)
         entry = words.take(pa.array(order))
         ends = entry.offsets.to_numpy()[np.concatenate([[0], np.cumsum(counts)])]
-        return pa.table({"id": found, "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), entry.values)})
+        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), entry.values)
+        return pa.table({"id": found, "ids": ids} | ({"decoded": texts_of(ids, known_bytes)} if decoded else {}))
 
     kind = docs.schema[id_column].dataType.simpleString()
-    return packed.groupBy("block").cogroup(answers.groupBy("home")).applyInArrow(assemble, f"id {kind}, ids array<int>").withColumnRenamed("id", id_column)
+    more = ", decoded string" if decoded else ""
+    encoded = packed.groupBy("block").cogroup(answers.groupBy("home")).applyInArrow(assemble, f"id {kind}, ids array<int>{more}")
+    return encoded.toDF(*[id_column, "ids", decoded][:len(encoded.columns)])
 
 
 def surfaces(processor: sentencepiece.SentencePieceProcessor) -> pa.Array:
@@ -268,6 +272,20 @@ def surfaces(processor: sentencepiece.SentencePieceProcessor) -> pa.Array:
     return pa.array(map(surface, range(processor.get_piece_size())), pa.binary())
 
 
+def texts_of(lists: pa.ListArray, surfaces: pa.Array, at_once: int = 500) -> pa.Array:
+    """The text of each list of ids; null stays null."""
+    texts = []
+    for start in range(0, len(lists), at_once):
+        part = lists.slice(start, at_once)
+        letters = surfaces.take(part.flatten())
+        _, offsets, data = letters.buffers()
+        ends = np.cumsum(np.append(0, pc.fill_null(pc.list_value_length(part), 0)))
+        spans = itertools.pairwise(np.frombuffer(offsets, np.int32)[ends].tolist())
+        whole = data.to_pybytes() if data else b""
+        texts += [whole[a:b].removeprefix(b" ").decode(errors="replace") if valid else None for (a, b), valid in zip(spans, part.is_valid().to_pylist())]
+    return pa.array(texts, pa.string())
+
+
 def decode(encoded: DataFrame, model_path: str, ids_column: str = "ids", text: str = "decoded") -> DataFrame:
     """Add the text of each array of piece ids as column ``text``; null stays null.
 
@@ -281,14 +299,6 @@ def decode(encoded: DataFrame, model_path: str, ids_column: str = "ids", text: s
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                lists = part.column(at)
-                letters = known.take(lists.flatten())
-                _, offsets, data = letters.buffers()
-                ends = np.cumsum(np.append(0, pc.fill_null(pc.list_value_length(lists), 0)))
-                spans = itertools.pairwise(np.frombuffer(offsets, np.int32)[ends].tolist())
-                whole = data.to_pybytes() if data else b""
-                texts = [whole[a:b].removeprefix(b" ").decode(errors="replace") if valid else None
-                         for (a, b), valid in zip(spans, lists.is_valid().to_pylist())]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names)
+                yield pa.RecordBatch.from_arrays([*part.columns, texts_of(part.column(at), known)], names)
 
     return encoded.mapInArrow(run, StructType([*encoded.schema.fields, StructField(text, StringType())]))

@@ -77,9 +77,8 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and the text that they decode to."""
-    model = _tokenizer("piece_bpe_32k.model")
-    encoded = piece_lattice.encode(read_table(spark, data_dir, "documents"), model)
-    return piece_lattice.decode(encoded.withColumn("n_tokens", F.size("ids")), model)
+    encoded = piece_lattice.encode(read_table(spark, data_dir, "documents"), _tokenizer("piece_bpe_32k.model"), decoded="decoded")
+    return encoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), "decoded")
 
 
 def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
