@@ -9,6 +9,7 @@ of documents ask for their distinct words and put the answers together.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import re
 from collections import defaultdict
@@ -145,14 +146,21 @@ def thaw_words(frozen: pa.ChunkedArray) -> pa.Array:
     return unpack(frozen)["word"].combine_chunks() if len(frozen) else pa.array([], pa.string())
 
 
-def merged_paths(words: DataFrame, scores: dict[str, float], keys: list[str]) -> DataFrame:
+@functools.lru_cache(1)
+def model_histories(model: bytes) -> Histories:
+    """Shared by the tasks of a Python worker; its size is bounded by the piece table."""
+    return Histories({piece: score for piece, (_, score) in read_pieces(model).items()})
+
+
+def merged_paths(words: DataFrame, model: bytes, keys: list[str]) -> DataFrame:
     """The segmentation of each ``word`` as ``cuts``: one letter per piece, A for length 1, B for 2, ...
 
     ``keys`` identify a row, ``word`` among them.  A character that no piece holds is
     an edge of its own.
     """
-    spark, longest = words.sparkSession, max(map(len, scores))
-    table = spark.createDataFrame([(piece,) for piece in scores if len(piece) > 1], "known string").select(F.xxhash64("known").alias("key"), "known")
+    pieces = read_pieces(model)
+    spark, longest = words.sparkSession, max(map(len, pieces))
+    table = spark.createDataFrame([(piece,) for piece in pieces if len(piece) > 1], "known string").select(F.xxhash64("known").alias("key"), "known")
     edges = (words.select(*keys, F.explode(F.sequence(F.lit(1), F.length("word"))).alias("end"))
              .select(*keys, "end", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.col("end")))).alias("size"))
              .withColumn("piece", F.expr("substring(word, end - size + 1, size)"))
@@ -161,7 +169,7 @@ def merged_paths(words: DataFrame, scores: dict[str, float], keys: list[str]) ->
 
     @F.arrow_udf("string")
     def fold(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        histories = Histories(scores)
+        histories = model_histories(model)
         for words, edges in batches:
             yield pa.array([merged_path(word, own, histories) for word, own in zip(words.to_pylist(), edges.to_pylist())], pa.string())
 
@@ -180,7 +188,7 @@ def encode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_col
     pattern, joined = unit_pattern(table), joints(table)
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
     byte_ids = np.array([processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
-    packed = pack(docs, text_column, most_bytes=4 << 20, id=F.col(id_column))
+    packed = pack(docs, text_column, most_bytes=8 << 20, id=F.col(id_column))
 
     def opened(packed: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray, pa.Array, np.ndarray]:
         """The block's ids, words per text and each word's number; where each number's parts begin and their places among the
@@ -217,13 +225,15 @@ def encode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_col
 
     def answer(asked: pa.Table, paths: pa.Table) -> pa.Table:
         """The cuts of each block's parts, in the order of its question."""
-        known, cuts = paths["word"].combine_chunks(), paths["cuts"].combine_chunks()
-        found = [freeze_words(cuts.take(pc.index_in(thaw_words(asked["words"].slice(i, 1)), known))) for i in range(asked.num_rows)]
+        wanted = [thaw_words(asked["words"].slice(i, 1)) for i in range(asked.num_rows)]
+        cuts = paths["cuts"].combine_chunks().take(pc.index_in(pa.concat_arrays(wanted), paths["word"].combine_chunks()))
+        ends = np.cumsum([0, *map(len, wanted)]).tolist()
+        found = [freeze_words(cuts.slice(a, b - a)) for a, b in itertools.pairwise(ends)]
         return pa.table({"home": asked["block"], "bin": asked["bin"], "cuts": pa.array(found, pa.binary())})
 
     asked = packed.groupBy("block").applyInArrow(ask, "bin int, block int, words binary")
     words = asked.groupBy("bin").applyInArrow(once, "bin int, word string").repartition(bins, "bin")  # all groups of the lattice stay where they are
-    paths = merged_paths(words, {piece: score for piece, (_, score) in table.items()}, ["bin", "word"])
+    paths = merged_paths(words, model, ["bin", "word"])
     answers = asked.groupBy("bin").cogroup(paths.groupBy("bin")).applyInArrow(answer, "home int, bin int, cuts binary")
 
     known_bytes = surfaces(processor)
