@@ -208,6 +208,8 @@ def test_mix_meets_targets(spark, odd_docs):
     assert drawn.agg(F.max(F.size(shards))).first()[0] <= 2
     mixed = sorted(r.doc_id for r in mixing.mix(docs, shards=5).collect())
     assert mixed == sorted(r.doc_id for r in mixing.mix(docs.repartition(3), shards=5).collect())
+    named = odd_docs.selectExpr("*", "1 n", "2 s", "3 ps", "4 pb", "5 pt", "6 own_source", "7 plan_shards")
+    assert mixing.mix(named).columns == named.columns and mixing.mix(named).count() == mixing.mix(odd_docs).count()
     assert mixing.mix(odd_docs).columns == odd_docs.columns and mixing.mix(empty(odd_docs)).count() == 0
 
 

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from .ranges import shuffle_parts, unused
 from .words import WORD
 
+PLAN_ROWS = 500_000
+
 
 def word_count(text: Column) -> Column:
     """Words of a text; null has 0."""
@@ -86,7 +88,9 @@ def draw(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1
     Null texts have no words and are only drawn with their block.
     """
     size, block, source_size, target, taken = (unused(docs, n) for n in ("size", "block", "source_size", "target", "shards"))
+    own_source, own_blocks, plan_source, plan_block, plan_shards = (unused(docs, n) for n in ("own_source", "own_blocks", "plan_source", "plan_block", "plan_shards"))
     spark, rng, source = docs.sparkSession, np.random.default_rng(seed), F.col(source_column)
+    kind = docs.schema[source_column].dataType.simpleString()
     sized = docs.withColumn(size, word_count(F.col(text_column)))
     spot = F.xxhash64(F.lit(seed), F.col(id_column), F.col(text_column))
     fine = sized.groupBy(source.alias("source"), F.pmod(spot, F.lit(blocks)).alias("block")).agg(F.sum(size).alias("words")).collect()
@@ -96,8 +100,9 @@ def draw(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1
     sizes = [sum(r.words for r in fine if r.source == name) for name in names]
     counts = [max(blocks, math.ceil(n / block_words)) for n in sizes]
     wanted = targets(sizes, [weights[i % len(weights)] for i in range(len(names))], share, most)
-    per_source = spark.createDataFrame(list(zip(names, sizes, wanted, counts)), f"s {docs.schema[source_column].dataType.simpleString()}, `{source_size}` long, `{target}` double, n long")
-    placed = (sized.join(per_source, source.eqNullSafe(F.col("s")), "left").withColumn(block, F.pmod(spot, F.col("n"))))
+    per_source = spark.createDataFrame(list(zip(names, sizes, wanted, counts)), 
+                                       f"`{own_source}` {kind}, `{source_size}` long, `{target}` double, `{own_blocks}` long")
+    placed = (sized.join(per_source, source.eqNullSafe(F.col(own_source)), "left").withColumn(block, F.pmod(spot, F.col(own_blocks))))
     if max(counts) > blocks:
         fine = placed.groupBy(source.alias("source"), F.col(block).alias("block")).agg(F.sum(size).alias("words")).collect()
     own: dict = {name: [] for name in names}
@@ -110,10 +115,12 @@ def draw(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1
         for number, shard in zip(draws[i].tolist(), np.repeat(np.arange(len(shares)), shares[:, i]).tolist()):
             plan.setdefault((i, number), []).append(shard)
     rows = [(names[i], number, to) for (i, number), to in plan.items()]
-    dealt = spark.createDataFrame(rows, f"ps {docs.schema[source_column].dataType.simpleString()}, pb long, pt array<int>")
-    joined = placed.join(dealt, source.eqNullSafe(F.col("ps")) & (F.col(block) == F.col("pb")), "left")
+    dealt = spark.createDataFrame(rows, f"`{plan_source}` {kind}, `{plan_block}` long, `{plan_shards}` array<int>")
+    if len(rows) <= PLAN_ROWS:  # then no text moves; a longer plan is joined like any other table
+        dealt = F.broadcast(dealt)
+    joined = placed.join(dealt, source.eqNullSafe(F.col(plan_source)) & (F.col(block) == F.col(plan_block)), "left")
     added = [size, source_size, target, taken]
-    return joined.withColumn(taken, F.coalesce("pt", F.array().cast("array<int>"))).select(*docs.columns, *added), added
+    return joined.withColumn(taken, F.coalesce(plan_shards, F.array().cast("array<int>"))).select(*docs.columns, *added), added
 
 
 def mix(docs: DataFrame, seed: int = 1, id_column: str = "doc_id", **options) -> DataFrame:
