@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.llm import language, line_dedup, mixing, piece_lattice, simhash
+from topicmill.llm.ranges import unused
 from topicmill.sources.tables import read_table
 from topicmill.workspace import write_scratch
 
@@ -25,8 +26,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     model = language.fit(docs)
     if not model.families:
         return docs
-    found = language.predict(docs, model, label="_language", score="_sure")
-    return found.where(F.col("_language") != language.UNKNOWN).withColumn("lang", F.coalesce("lang", "_language")).select(*docs.columns)
+    label, score = unused(docs, "language"), unused(docs, "language_score")
+    found = language.predict(docs, model, label=label, score=score)
+    return found.where(F.col(label) != language.UNKNOWN).withColumn("lang", F.coalesce("lang", label)).select(*docs.columns)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
