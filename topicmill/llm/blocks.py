@@ -56,7 +56,7 @@ def pack(docs: DataFrame, text_column: str, per_partition: int = 1, carried: Col
     placed = source.select(F.pmod(F.xxhash64(*names[:len(own)]), F.lit(blocks)).cast("int").alias("block"), *names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, limit=32 << 20):
+        for part in text_slices(batches, limit=8 << 20):
             part = part.take(pa.array(np.argsort(part["block"].to_numpy(), kind="stable")))
             block, first = np.unique(part["block"].to_numpy(), return_index=True)
             packed = []
@@ -69,4 +69,5 @@ def pack(docs: DataFrame, text_column: str, per_partition: int = 1, carried: Col
 
 def unpack(rows: pa.ChunkedArray) -> pa.Table:
     """All rows of frozen batches, such as the documents of a block."""
+    pa.default_memory_pool().release_unused()  # what earlier blocks left, as a Python worker lives on
     return pa.concat_tables(pa.ipc.open_stream(x.as_buffer()).read_all() for x in rows).combine_chunks()

@@ -94,7 +94,7 @@ def fit(labelled: DataFrame, per_language: int = 500, text_column: str = "text",
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = letter_table()
-        for batch in text_slices(batches, limit=1 << 20):
+        for batch in text_slices(batches, limit=1 << 20, rows=500):
             found, _ = letter_runs(batch["text"].to_pylist(), letters)
             yield pa.RecordBatch.from_arrays([batch["label"], pa.array(list(found), pa.list_(pa.float64()))], ["label", "x"])
 
@@ -139,7 +139,7 @@ def predict(docs: DataFrame, model: LanguageModel, text_column: str = "text", la
         names, letters = list(families), letter_table()
         for batch in batches:
             languages, scores = [], []
-            for part in text_slices(iter([pa.RecordBatch.from_arrays([batch], ["text"])]), limit=1 << 20):
+            for part in text_slices(iter([pa.RecordBatch.from_arrays([batch], ["text"])]), limit=1 << 20, rows=500):
                 rows, count = letter_runs(part["text"].to_pylist(), letters)
                 found, sure = np.full(len(rows), UNKNOWN, object), np.zeros(len(rows))
                 if names:

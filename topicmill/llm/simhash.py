@@ -74,7 +74,7 @@ def fingerprints(docs: DataFrame, words: int = 3, id_column: str = "doc_id", tex
     Shorter texts hash whole; texts without words, and null, get 0.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, limit=2 << 20):
             bits = majority_bits(*shingle_hashes(part["text"], words))
             yield pa.RecordBatch.from_arrays([part["id"], pa.array(bits.view(np.int64))], ["id", "fingerprint"])
 

@@ -16,15 +16,15 @@ import pyarrow.compute as pc
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each slice holds about ``limit`` bytes of text, one row at least."""
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = 8 << 20, rows: int = 1 << 30) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each slice holds about ``limit`` bytes of text and ``rows`` rows at most, one row at least."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes, dtype=np.int64)
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
+            stop = max(start + 1, min(start + rows, int(np.searchsorted(ends, before + limit, side="right"))))
             yield batch.slice(start, stop - start)
             start = stop
 
