@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import sentencepiece
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -157,6 +158,35 @@ def test_near_duplicate_groups(odd_docs):
     assert rows[1].fingerprint == "0" * 16 and simhash.near_duplicate_groups(empty(odd_docs)).count() == 0
 
 
+def test_fingerprint_bits_and_groups_equal_plain_python(spark):
+    rng = random.Random(8)
+    base = [" ".join(rng.choices("Ab c dé e f gh i jk l".split(), k=rng.randrange(0, 40))) for _ in range(60)]
+    texts = base + [base[0]] * 300 + [None, "\t"] + [f"{text} tail" for text in base]
+    prints = []
+    for text in texts:
+        own = words(text)
+        hashes = [xxhash.xxh64_intdigest(" ".join(own[i:i + 3]), 42) for i in range(max(len(own) - 2, min(len(own), 1)))]
+        prints.append(sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes)))
+    label, changed = list(range(len(texts))), True
+    while changed:
+        new = [min(label[j] for j, other in enumerate(prints) if (own ^ other).bit_count() <= 3) for own in prints]
+        label, changed = new, new != label
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    found = by_id(simhash.near_duplicate_groups(docs))
+    assert [found[i].fingerprint for i in range(len(texts))] == [f"{own:016x}" for own in prints]
+    assert [found[i].component_id for i in range(len(texts))] == label and len(set(label)) < len(set(prints))
+
+
+def test_facts_reach_rows_of_common_and_rare_keys(spark):
+    rows = spark.range(6000).selectExpr("id", "if(id % 3 = 0, -1, id % 4000) as key")
+    facts = rows.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("least"))
+    found = simhash.join_facts(rows, facts, "key").collect()
+    least = {}
+    for i in range(6000):
+        least.setdefault(-1 if i % 3 == 0 else i % 4000, i)
+    assert len(found) == 6000 and all(row["least"] == least[row["key"]] for row in found)
+
+
 def test_language_identification(spark, odd_docs):
     rng, spoken = random.Random(2), {"en": "the and that with have this", "de": "der und nicht mit eine über", "fr": "le et que avec été une", "es": "el y que con está niño"}
     rows = [(i, lang, " ".join(rng.choices(spoken[lang].split(), k=30))) for i, lang in enumerate(list(spoken) * 40)]

@@ -20,9 +20,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .graph import connected_components
 from .ranges import shuffle_parts
 from .words import split_words, text_bytes, text_slices
-from ..operators.graph import connected_components
 from ..workspace import write_scratch
 
 BITS = 64
@@ -194,6 +194,18 @@ def close_links(prints: DataFrame, radius: int) -> DataFrame:
             .mapInArrow(compared, "a long, b long").distinct())
 
 
+def join_facts(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """Rows with the facts of their key, without one task taking all rows of a common key.
+
+    ``facts`` has one row per key and the number ``n`` of its rows.  Keys that hold over a
+    thousandth of all rows, which fewer than a thousand can, are broadcast; the others are shuffled.
+    """
+    total = facts.agg(F.sum("n")).first()[0] or 0
+    common = F.col("n") * 1000 > total
+    few, others = F.broadcast(facts.where(common).drop("n")), facts.where(~common).drop("n")
+    return rows.join(few, key).union(rows.join(few, key, "left_anti").join(others, key))
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 3, radius: int = 3, id_column: str = "doc_id",
                           text_column: str = "text") -> DataFrame:
     """One row per input row: id, ``fingerprint`` (16 hex digits) and ``component_id``.
@@ -201,12 +213,16 @@ def near_duplicate_groups(docs: DataFrame, words: int = 3, radius: int = 3, id_c
     ``component_id`` is the smallest id among all rows that links reach.  Rows
     with a null id take part and get a component like any other; a group with no
     other id has null.  An empty input gives no rows.
+
+    Groups are found among distinct fingerprints, each with its smallest id, so copies
+    are combined before anything is shuffled.
     """
-    spark = docs.sparkSession
     prints = write_scratch(fingerprints(docs, words, id_column, text_column), "simhash")
-    links = close_links(prints.select("fingerprint").distinct(), radius)
+    distinct = write_scratch(prints.groupBy("fingerprint").agg(F.min("id").alias("least"), F.count("*").alias("n")), "simhash-distinct")
+    links = write_scratch(close_links(distinct.select("fingerprint"), radius), "simhash-links")
     roots = connected_components(links).select(F.col("node").alias("fingerprint"), "component")
-    member = prints.join(roots, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    smallest = member.groupBy("component").agg(F.min("id").alias("component_id"))
-    return member.join(smallest, "component").select(
+    member = write_scratch(distinct.join(roots, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint")), "simhash-members")
+    smallest = write_scratch(member.groupBy("component").agg(F.min("least").alias("component_id"), F.count("*").alias("n")), "simhash-groups")
+    groups = write_scratch(join_facts(member, smallest, "component").select("fingerprint", "component_id", "n"), "simhash-labels")
+    return join_facts(prints, groups, "fingerprint").select(
         F.col("id").alias(id_column), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
