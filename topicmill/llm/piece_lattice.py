@@ -127,8 +127,15 @@ class Letters:
         return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(self.ends[cuts].astype(np.int32)), pa.py_buffer(self.data))
 
 
-def cut_words(words: list[str], joints: np.ndarray) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """Cut words between characters that no piece holds side by side: where each word's parts begin (plus the end), the parts, and their hashes."""
+def cut_words(words: list[str], joints: np.ndarray, at_once: int = 20_000) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """Cut words between characters that no piece holds side by side: where each word's parts begin (plus the end), the parts, and their hashes.
+
+    Longer lists are cut ``at_once`` words at a time, which bounds the memory for single characters.
+    """
+    if len(words) > at_once:
+        begins, parts, hashes = zip(*(cut_words(words[i:i + at_once], joints, at_once) for i in range(0, len(words), at_once)))
+        before = np.cumsum([0, *map(len, parts)])
+        return np.concatenate([*(own[:-1] + n for own, n in zip(begins, before)), before[-1:]]), pa.concat_arrays(parts), np.concatenate(hashes)
     letters = Letters("".join(words))
     pairs = letters.codes[:-1] << 21 | letters.codes[1:]
     ends = np.cumsum([0, *map(len, words)])
@@ -256,8 +263,10 @@ def encode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_col
         return pa.ListArray.from_arrays(pa.array(ends[pieces], pa.int32()), pa.array(ids))
 
     def assemble(packed: pa.Table, answers: pa.Table) -> pa.Table:
+        model_histories.cache_clear()  # every path is known by now, and the worker may hold what finding them took
         found, counts, order, begins, places, known, _ = opened(packed)
-        parts = spell(known, thaw_words(answers.sort_by("bin")["cuts"])).take(pa.array(places))
+        cuts, slices = thaw_words(answers.sort_by("bin")["cuts"]), range(0, max(len(known), 1), 20_000)
+        parts = pa.concat_arrays([spell(known.slice(i, 20_000), cuts.slice(i, 20_000)) for i in slices]).take(pa.array(places))
         words = pa.ListArray.from_arrays(parts.offsets.take(pa.array(begins)), parts.values)
         entry = words.take(pa.array(order))
         ends = entry.offsets.to_numpy()[np.concatenate([[0], np.cumsum(counts)])]
