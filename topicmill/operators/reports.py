@@ -14,6 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.vectors import squared_norm
 from ..workspace import stable
 from .clustering import DEFAULT_K, fit_kmeans
 from .sampling import with_positions
@@ -110,6 +111,34 @@ def cluster_distinctive_terms(assigned: DataFrame, top_n: int = 10, tokens_col:
             .select("cluster", "rank", "token", "n", "score"))
 
 
+def cluster_examples(assigned: DataFrame, posts: DataFrame, top_n: int = 5, cluster_col: str = "cluster") -> DataFrame:
+    """``cluster, rank, post_id, text, similarity``: the ``top_n`` most typical posts of each cluster.
+
+    ``assigned`` is a feature table with clusters, ``posts`` holds the texts as written.  A post
+    is typical if its vector points where the mean of the cluster's unit vectors does;
+    ``similarity`` is that cosine, rounded to six decimals, and ties go to the lower id.  Posts
+    with equal vectors, such as reposts, weigh in the mean each but are shown once, by
+    their lowest id.  Posts without any weight are left out.
+    """
+    weighted = F.filter(F.arrays_zip("bucket_ids", "weights"), lambda entry: entry["weights"] != 0)
+    examples = stable(assigned.select(F.col(cluster_col).cast("int").alias("cluster"), "post_id", weighted.alias("entries"))
+                      .where(F.size("entries") > 0)
+                      .groupBy("cluster", "entries").agg(F.min("post_id").alias("post_id"), F.count("*").alias("n")))
+    entries = (examples.withColumn("length", F.sqrt(squared_norm(F.col("entries.weights"))))
+               .select("cluster", "post_id", "n", "length", F.inline("entries"))
+               .select("cluster", "post_id", "n", F.col("bucket_ids").alias("bucket"), (F.col("weights") / F.col("length")).alias("part")))
+    profile = entries.groupBy("cluster", "bucket").agg(F.sum(F.col("n") * F.col("part")).alias("mean"))
+    lengths = profile.groupBy("cluster").agg(F.sqrt(F.sum(F.col("mean") * F.col("mean"))).alias("length"))
+    scored = (entries.join(profile, ["cluster", "bucket"]).groupBy("cluster", "post_id").agg(F.sum(F.col("part") * F.col("mean")).alias("product"))
+              .join(lengths, "cluster").select("cluster", "post_id", F.round(F.col("product") / F.col("length"), 6).alias("similarity")))
+    order = Window.partitionBy("cluster").orderBy(F.desc("similarity"), F.asc("post_id"))
+    best = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= int(top_n))
+    # A few posts per cluster look for their texts, so the posts themselves stay where they are.
+    return (posts.select("post_id", "text").join(F.broadcast(best), "post_id")
+            .groupBy("cluster", "rank", "post_id", "similarity").agg(F.min("text").alias("text"))
+            .select("cluster", "rank", "post_id", "text", "similarity"))
+
+
 def topic_profiles(assigned: DataFrame, k: int = DEFAULT_K, cluster_col: str = "cluster") -> DataFrame:
     """``user_id, n_posts, profile``: the share of an author's posts in each of ``k`` clusters."""
     counts = user_cluster_counts(assigned, cluster_col)
