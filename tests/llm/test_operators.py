@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -274,3 +275,12 @@ def test_words_are_cut_where_no_piece_reaches_across():
     assert parts.to_pylist() == ["abc", "ab", "c", "bc", "a"] and begins.tolist() == [0, 2, 3, 5]
     whole, few = (piece_lattice.cut_words(["abcab", "c", "bca", "ab", "b"], piece_lattice.joints(["ab", "bc", "a", "c"]), at_once) for at_once in (9, 2))
     assert all(np.array_equal(a, b) for a, b in zip(whole, few))
+
+
+def test_words_keep_the_spaces_before_them():
+    texts = pa.array(["a  b ", "", " c▁▁ d", "\n", " "])
+    counts, words = piece_lattice.spaced_words(texts)
+    assert counts.tolist() == [3, 0, 2, 1, 1] and words.to_pylist() == [" a", "  b", " ", "  c", "   d", " \n", "  "]
+    counts, words = piece_lattice.spaced_words(texts, splits=False)
+    assert counts.tolist() == [1, 0, 1, 1, 1] and words.to_pylist() == [" a  b ", "  c   d", " \n", "  "]
+    assert len(piece_lattice.spaced_words(pa.array(["", ""]))[1]) == 0

@@ -11,8 +11,6 @@ from __future__ import annotations
 
 import functools
 import itertools
-import re
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -25,8 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from .blocks import freeze, pack, unpack
-from .pieces import SPACE, read_model, read_pieces, unit_pattern
+from .pieces import SPACE, read_model, read_pieces
 from .ranges import shuffle_parts
+from .words import text_bytes
 
 
 class History(NamedTuple):
@@ -127,6 +126,24 @@ class Letters:
         return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(self.ends[cuts].astype(np.int32)), pa.py_buffer(self.data))
 
 
+def spaced_words(texts: pa.Array, splits: bool = True) -> tuple[np.ndarray, pa.Array]:
+    """Words per text, and all words with the spaces before them; one more space leads each text, and space marks count as spaces.
+
+    Without ``splits`` a whole text is one word, for piece tables that reach across spaces.  An empty text has no words.
+    """
+    filled = pc.greater(pc.binary_length(texts), 0)
+    lead = pc.if_else(filled, " ", "")
+    data, bounds = text_bytes(pc.binary_join_element_wise(lead, pc.replace_substring(texts, SPACE, " "), ""))
+    begins = bounds[:-1][filled.to_numpy(zero_copy_only=False)]
+    if splits:
+        spaces = np.frombuffer(data, np.uint8) == 0x20
+        spaces[1:] &= ~spaces[:-1]  # the first of each run
+        spaces[begins] = True
+        begins = np.flatnonzero(spaces)
+    words = pa.StringArray.from_buffers(len(begins), pa.py_buffer(np.append(begins, len(data)).astype(np.int32)), pa.py_buffer(data))
+    return np.diff(np.searchsorted(begins, bounds)), words
+
+
 def cut_words(words: list[str], joints: np.ndarray, at_once: int = 20_000) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     """Cut words between characters that no piece holds side by side: where each word's parts begin (plus the end), the parts, and their hashes.
 
@@ -192,7 +209,7 @@ def encode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_col
     """
     model, bins = read_model(model_path), 2 * shuffle_parts(docs)
     table = read_pieces(model)
-    pattern, joined = unit_pattern(table), joints(table)
+    splits, joined = not any(SPACE in piece.lstrip(SPACE) for piece in table), joints(table)
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
     byte_ids = np.array([processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
     packed = pack(docs, text_column, most_bytes=4 << 20, id=F.col(id_column))
@@ -202,20 +219,17 @@ def encode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_col
         distinct parts, which lie bin by bin; and where each bin begins."""
         docs = unpack(packed["rows"])
         docs = docs.take(pc.sort_indices(docs, [("id", "ascending"), ("text", "ascending")]))  # rows arrive in any order
-        find, seen = re.compile(pattern).findall, defaultdict(itertools.count().__next__)
-        counts, order = [], []
-        for text in (own.as_py() for own in docs["text"]):  # spaces are written as the space mark, and one leads
-            words = find(SPACE + text.replace(" ", SPACE)) if text else []
-            counts.append(len(words))
-            order.append(np.fromiter(map(seen.__getitem__, words), np.int32, len(words)))
-        begins, parts, hashes = cut_words(list(seen), joined)
+        counts, words = spaced_words(docs["text"].combine_chunks(), splits)
+        seen = words.dictionary_encode()
+        order = seen.indices.to_numpy()
+        begins, parts, hashes = cut_words(pc.replace_substring(seen.dictionary, " ", SPACE).to_pylist(), joined)
         encoded = parts.dictionary_encode()
         codes = encoded.indices.to_numpy()
         where = hashes[np.unique(codes, return_index=True)[1]] % bins
         by_bin = np.argsort(where, kind="stable")
         place = np.empty(len(where), np.int32)
         place[by_bin] = np.arange(len(where))
-        return (docs["id"], np.array(counts, np.int64), np.concatenate(order), begins, place[codes], encoded.dictionary.take(pa.array(by_bin)),
+        return (docs["id"], counts, order, begins, place[codes], encoded.dictionary.take(pa.array(by_bin)),
                 np.searchsorted(where[by_bin], np.arange(bins + 1)))
 
     def ask(packed: pa.Table) -> pa.Table:
