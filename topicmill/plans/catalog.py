@@ -381,6 +381,11 @@ def user_communities(spark, data_dir):
     return rp.user_communities(cluster_kmeans(spark, data_dir))
 
 
+def topic_mixtures(spark, data_dir):
+    """Every post's mix of ten topics; the topics' tokens go to a table of their own."""
+    return jobs.topic_mixtures(_cleaned(spark, data_dir), new_folder(spark, "topic-terms"))
+
+
 def phrase_tokens(spark, data_dir):
     """Cleaned tokens with phrases joined; the phrases go to a table of their own."""
     cleaned = _cleaned(spark, data_dir)

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from ..operators import clustering as cl
 from ..operators import features as ft
+from ..operators import mixtures as mx
 from ..operators import reports as rp
 from ..operators.cleaning import Cleaner
 from ..operators.sampling import DEFAULT_SEED, DEFAULT_SIZES, nested_samples
 from ..sources import store
 from ..sources.posts import read_posts_csv
+from ..workspace import write_scratch
 
 
 def featurize_posts(posts: DataFrame, lexicon: DataFrame, exceptions: DataFrame,
@@ -135,3 +137,20 @@ def user_topic_profiles(posts: DataFrame, lexicon: DataFrame, exceptions: DataFr
     vectors = fs.vectors.select("post_id", "user_id", "features").persist()
     model = cl.fit_kmeans(vectors, k, max_iter, seed)
     return rp.user_top_clusters(cl.assign_with_model(model, vectors), n)
+
+
+def topic_mixtures(cleaned: DataFrame, terms_path: str, k: int = cl.DEFAULT_K, max_iter: int = cl.DEFAULT_MAX_ITER,
+                   seed: int = cl.DEFAULT_SEED) -> DataFrame:
+    """Learn ``k`` topics and give every cleaned row its mix of them as ``mixture`` and ``topic``.
+
+    The topics' tokens are written to ``terms_path``, highest weight first.  Without any row both tables are empty.
+    """
+    rows = write_scratch(cleaned, "mixture-rows")
+    fitted = mx.fit_mixtures(rows, k, max_iter, seed)
+    if fitted is None:
+        terms = rows.sparkSession.createDataFrame([], "topic int, rank int, token string, weight double")
+        mixed = rows.select("*", F.lit(None).cast("array<double>").alias("mixture"), F.lit(None).cast("int").alias("topic"))
+    else:
+        terms, mixed = mx.topic_terms(*fitted), mx.add_mixtures(rows, *fitted)
+    terms.repartitionByRange("topic", "rank").sortWithinPartitions("topic", "rank").write.mode("errorifexists").parquet(terms_path)
+    return mixed
