@@ -271,9 +271,9 @@ def test_decoding_agrees_with_the_library(spark, tokenizers):
 
 
 def test_words_are_cut_where_no_piece_reaches_across():
-    begins, parts, _ = piece_lattice.cut_words(["abcab", "c", "bca"], piece_lattice.joints(["ab", "bc", "a", "c"]))
+    begins, parts, _ = piece_lattice.cut_words(pa.array(["abcab", "c", "bca"]), piece_lattice.joints(["ab", "bc", "a", "c"]))
     assert parts.to_pylist() == ["abc", "ab", "c", "bc", "a"] and begins.tolist() == [0, 2, 3, 5]
-    whole, few = (piece_lattice.cut_words(["abcab", "c", "bca", "ab", "b"], piece_lattice.joints(["ab", "bc", "a", "c"]), at_once) for at_once in (9, 2))
+    whole, few = (piece_lattice.cut_words(pa.array(["abcab", "c", "bca", "ab", "b"]), piece_lattice.joints(["ab", "bc", "a", "c"]), at_once) for at_once in (9, 2))
     assert all(np.array_equal(a, b) for a, b in zip(whole, few))
 
 

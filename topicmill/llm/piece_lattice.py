@@ -113,12 +113,19 @@ def joints(pieces: Iterable[str]) -> np.ndarray:
     return np.array(sorted({ord(a) << 21 | ord(b) for piece in pieces for a, b in itertools.pairwise(piece)} | {1 << 42}), np.int64)
 
 
+def end_to_end(texts: pa.Array) -> bytes:
+    """The UTF-8 bytes of texts without nulls, joined as they lie in memory."""
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else [0]
+    return data[int(bounds[0]):int(bounds[-1])].to_pybytes() if bounds[-1] > bounds[0] else b""
+
+
 class Letters:
     """A text by characters and by UTF-8 bytes."""
 
-    def __init__(self, text: str):
-        self.codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
-        self.data = text.encode()
+    def __init__(self, data: bytes):
+        self.codes = np.frombuffer(data.decode().encode("utf-32-le"), np.uint32).astype(np.int64)
+        self.data = data
         self.ends = np.cumsum(np.append(0, 1 + (self.codes >= 0x80) + (self.codes >= 0x800) + (self.codes >= 0x10000)))
 
     def between(self, cuts: np.ndarray) -> pa.Array:
@@ -144,19 +151,22 @@ def spaced_words(texts: pa.Array, splits: bool = True) -> tuple[np.ndarray, pa.A
     return np.diff(np.searchsorted(begins, bounds)), words
 
 
-def cut_words(words: list[str], joints: np.ndarray, at_once: int = 20_000) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+def cut_words(words: pa.Array, joints: np.ndarray, at_once: int = 20_000) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     """Cut words between characters that no piece holds side by side: where each word's parts begin (plus the end), the parts, and their hashes.
 
-    Longer lists are cut ``at_once`` words at a time, which bounds the memory for single characters.
+    Spaces are written as the space mark.  Longer lists are cut ``at_once`` words at a time, which bounds the memory for single characters.
     """
     if len(words) > at_once:
-        begins, parts, hashes = zip(*(cut_words(words[i:i + at_once], joints, at_once) for i in range(0, len(words), at_once)))
+        begins, parts, hashes = zip(*(cut_words(words.slice(i, at_once), joints, at_once) for i in range(0, len(words), at_once)))
         before = np.cumsum([0, *map(len, parts)])
         return np.concatenate([*(own[:-1] + n for own, n in zip(begins, before)), before[-1:]]), pa.concat_arrays(parts), np.concatenate(hashes)
-    letters = Letters("".join(words))
+    letters = Letters(end_to_end(words).replace(b" ", SPACE.encode()))
     pairs = letters.codes[:-1] << 21 | letters.codes[1:]
-    ends = np.cumsum([0, *map(len, words)])
-    cuts = np.union1d(np.flatnonzero(joints[np.searchsorted(joints, pairs)] != pairs) + 1, ends)
+    ends = np.cumsum(np.append(0, pc.utf8_length(words).to_numpy()))
+    cut = np.ones(len(letters.codes) + 1, bool)
+    cut[1:-1] = joints[np.searchsorted(joints, pairs)] != pairs
+    cut[ends] = True
+    cuts = np.flatnonzero(cut)
     mixed = (letters.codes * 0x9E3779B1) ^ (letters.codes << 7)
     return np.searchsorted(cuts, ends), letters.between(cuts), np.add.reduceat(mixed, cuts[:-1]) if len(cuts) > 1 else cuts[:0]
 
@@ -222,7 +232,7 @@ def encode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_col
         counts, words = spaced_words(docs["text"].combine_chunks(), splits)
         seen = words.dictionary_encode()
         order = seen.indices.to_numpy()
-        begins, parts, hashes = cut_words(pc.replace_substring(seen.dictionary, " ", SPACE).to_pylist(), joined)
+        begins, parts, hashes = cut_words(seen.dictionary, joined)
         encoded = parts.dictionary_encode()
         codes = encoded.indices.to_numpy()
         where = hashes[np.unique(codes, return_index=True)[1]] % bins
@@ -262,8 +272,8 @@ def encode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_col
 
     def spell(parts: pa.Array, cuts: pa.Array) -> pa.Array:
         """Ids of each part's pieces; what is no piece becomes its UTF-8 bytes."""
-        letters = Letters("".join(parts.to_pylist()))
-        bounds = np.cumsum(np.append(0, Letters("".join(cuts.to_pylist())).codes - 64))
+        letters = Letters(end_to_end(parts))
+        bounds = np.cumsum(np.append(0, Letters(end_to_end(cuts)).codes - 64))
         found = pc.index_in(letters.between(bounds), names)
         known = found.is_valid().to_numpy(zero_copy_only=False)
         start, size = letters.ends[bounds[:-1]], np.diff(letters.ends[bounds])
