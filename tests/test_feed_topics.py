@@ -145,3 +145,11 @@ def test_communities_of_equal_profiles(spark):
         groups[tuple(row["profile"])].add(row["community"])
     assert all(len(own) == 1 for own in groups.values())
     assert user_communities(table.where("false")).count() == 0
+
+
+def test_ids_of_the_feed_share_few_states(spark, scratch):
+    lines = spark.range(600).selectExpr("id as seq", "timestamp_seconds(1700000000 + id) as received_at", """concat('{"id": ', id % 200, '}') as value""")
+    lines.write.parquet(f"{scratch}/lines")
+    query = feed.run_to_table(topics.unique_posts(feed.read_line_stream(spark, f"{scratch}/lines"), groups=4), f"{scratch}/unique", f"{scratch}/checkpoint")
+    assert query.recentProgress[0]["stateOperators"][0]["numRowsTotal"] <= 4
+    assert sorted(row.seq for row in spark.read.parquet(f"{scratch}/unique").collect()) == list(range(200))
