@@ -42,6 +42,9 @@ def test_phrases_against_plain_python(spark):
         joined.append(result)
     got = [row["tokens"] for row in phrases.join_phrases(table, found).collect()]
     assert sorted(got) == sorted(joined)
+    assert "Exchange" not in phrases.join_phrases(table, found)._jdf.queryExecution().executedPlan().toString()  # rows stay where they are
+    many = phrases.join_phrases(table, found, most_sent=0)
+    assert sorted(row["tokens"] for row in many.collect()) == sorted(joined)
 
 
 def test_influence_solves_its_equation(spark):

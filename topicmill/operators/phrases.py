@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
@@ -10,6 +14,7 @@ from pyspark.sql.types import ArrayType, StringType
 from ..workspace import write_scratch
 
 MIN_COUNT = 5
+MOST_SENT = 2_000_000  # about 50 MB
 MIN_RATIO = 10.83  # the 0.1% point of a chi-squared distribution with one degree of freedom
 
 
@@ -26,6 +31,7 @@ def find_phrases(cleaned: DataFrame, min_count: int = MIN_COUNT, min_ratio: floa
     with b" over all pairs.
     """
     counts = cleaned.select(F.inline(_pairs(tokens_col))).groupBy("a", "b").agg(F.count("*").alias("n"))
+    counts = write_scratch(counts, "pair-counts")
     starts, ends = (counts.groupBy(name).agg(F.sum("n").alias(f"with_{name}")) for name in ("a", "b"))
     total = starts.agg(F.sum("with_a").alias("all"))
     frequent = counts.where(F.col("n") >= min_count).join(starts, "a").join(ends, "b").crossJoin(F.broadcast(total))  # one row
@@ -50,12 +56,36 @@ def _joined(tokens: pa.Array, starts: pa.Array) -> pa.Array:
     return pa.array(result, pa.list_(pa.string()))
 
 
-def join_phrases(cleaned: DataFrame, phrases: DataFrame, tokens_col: str = "tokens") -> DataFrame:
+def _join_known(pairs) -> Callable:
+    """As ``_joined`` for phrases that every task holds, each as its tokens with a line break between."""
+
+    @F.arrow_udf("array<string>")
+    def join(tokens: pa.Array) -> pa.Array:
+        words, offsets = tokens.values.cast(pa.string()), np.asarray(tokens.offsets)
+        after = pc.take(words, pa.array(np.minimum(np.arange(1, len(words) + 1), max(len(words) - 1, 0))))
+        found = pc.is_in(pc.binary_join_element_wise(words, after, "\n"), pairs.value).to_numpy(zero_copy_only=False).copy()
+        found[offsets[1:][offsets[1:] > 0] - 1] = False  # a list's last token starts no pair
+        # Of pairs that overlap in a row, every second one is taken.
+        place = np.arange(len(found))
+        start = found & ((place - np.maximum.accumulate(np.where(found, -1, place))) % 2 == 1)
+        kept = np.ones(len(found), bool)
+        kept[1:] = ~start[:-1]
+        result = pc.if_else(pa.array(start), pc.binary_join_element_wise(words, after, "_"), words).filter(pa.array(kept))
+        ends = np.concatenate([[0], np.cumsum(kept)])[offsets]
+        return pa.ListArray.from_arrays(pa.array(ends - ends[0], pa.int32()), result.slice(ends[0]), mask=tokens.is_null())
+
+    return join
+
+
+def join_phrases(cleaned: DataFrame, phrases: DataFrame, tokens_col: str = "tokens", most_sent: int = MOST_SENT) -> DataFrame:
     """The rows with each phrase in their token lists as one token ``a_b``.
 
-    Lists are read from the left, and a token belongs to one phrase at most.  Spark sends the phrases to all tasks only if it
-    finds them small.
+    Lists are read from the left, and a token belongs to one phrase at most.  Tokens hold no line breaks.  Up to
+    ``most_sent`` phrases are sent to all tasks, so that the rows stay where they are; more are joined by a shuffle.
     """
+    known = phrases.select(F.concat_ws("\n", "a", "b").alias("pair")).limit(most_sent + 1).toArrow()["pair"].combine_chunks()
+    if len(known) <= most_sent:
+        return cleaned.withColumn(tokens_col, _join_known(cleaned.sparkSession.sparkContext.broadcast(known))(tokens_col))
     rows = write_scratch(cleaned.withColumn("_row", F.monotonically_increasing_id()), "phrase-rows")
     found = (rows.select("_row", F.inline(_pairs(tokens_col))).join(phrases.select("a", "b"), ["a", "b"], "left_semi")
              .groupBy("_row").agg(F.array_sort(F.collect_list("at")).alias("_starts")))
