@@ -121,6 +121,16 @@ def test_a_short_passage_shared_by_long_texts_is_placed(spark):
     assert all(found[i].near_next > 0 for i in range(0, 40, 2)) and all(0.4 < row.near_edited < 0.6 for row in found.values())
 
 
+def test_token_ids_of_unusual_letters(spark, tokenizers):
+    """Texts made up for the test: letters that change their neighbours, contractions, special tokens."""
+    source = os.path.join(tokenizers, "word_bpe_49k.json")
+    texts = ["\u0130: \u0130;\tx", "W\u030a w\u030a ẞß. ŉa", "don't I'M a.'s", "Über-Öl###", "x<|endoftext|>y", "ſtraße,\u00a0été", "中文abc!", "", "plain words"]
+    rows = token_files.token_ids(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), source, end_id=2).collect()
+    tokenizer = Tokenizer.from_file(source)
+    for row in rows:
+        assert np.frombuffer(row.tokens, "<u4").tolist() == [*tokenizer.encode(texts[row.id], add_special_tokens=False).ids, 2]
+
+
 def test_token_files_round_trip(spark, odd_docs, tokenizers):
     path, source = new_folder(spark, "test-tokens"), os.path.join(tokenizers, "word_bpe_49k.json")
     token_files.store_documents(odd_docs, source, path, end_id=2)

@@ -10,9 +10,13 @@ checkpoints decode side by side through one table.
 
 from __future__ import annotations
 
+import itertools
 import json
 import os
-from collections.abc import Iterator
+import re
+import string
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -38,32 +42,77 @@ class WordIds:
     def __init__(self, tokenizer: str, most: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.most = Tokenizer.from_str(tokenizer), most
+        self.model = self.tokenizer.model
         self.folds_case = "Lowercase" in str(json.loads(tokenizer)["normalizer"])
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.after_letter = self._after_letter()
+        self.letters = self._letters()
+        self.of_letters = re.compile("[" + "".join(map(chr, self.letters)) + "]+" if self.letters else "(?!)").fullmatch
         self.clear()
 
+    def _after_letter(self) -> str:
+        """A letter and the ASCII punctuation after it, where parting them changes no ids.
+
+        An apostrophe may belong to the word ("it's"), some marks to an added token, and lower-casing U+0130 leaves
+        a dot above of its own, which joins the punctuation.
+        """
+        inside = {b for token in self.added for a, b in itertools.pairwise(token) if a.isalpha()} | {"'"}
+        return r"([^\PL\x{130}])([" + "".join(re.escape(mark) for mark in string.punctuation if mark not in inside) + "])"
+
+    def _pieces(self, text: str) -> list[str]:
+        """What the model gets to see of a text."""
+        if self.tokenizer.normalizer is not None:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    def _letters(self) -> dict[int, str]:
+        """Latin letters and how the model sees each of them; none if their neighbours or added tokens have a say in it."""
+        if self.tokenizer.pre_tokenizer is None or any(token[:1].isalpha() for token in self.added):
+            return {}
+        seen = {code: self._pieces(chr(code)) for code in range(0x250) if chr(code).isalpha()}
+        letters = {code: pieces[0] for code, pieces in seen.items() if len(pieces) == 1}
+        word = "".join(map(chr, letters))
+        return letters if self._pieces(f"{word} {word[::-1]}") == ["".join(map(letters.get, map(ord, own))) for own in (word, word[::-1])] else {}
+
     def clear(self) -> None:
         self.known: dict[str, int] = {}
         self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
-    def places(self, words: list[str]) -> np.ndarray:
+    def places(self, words: pa.Array) -> np.ndarray:
         """Where ``starts`` has each word's first id."""
         if self.folds_case:
-            words = [word.lower() if word.isascii() and word.isalpha() else word for word in words]
+            words = pc.if_else(pc.ascii_is_alpha(words), pc.ascii_lower(words), words)
+        words = words.to_numpy(zero_copy_only=False)
         if len(self.known) > self.most:
             self.clear()
-        new = list({word: None for word in words if word not in self.known})
-        for first in range(0, len(new), 20_000):
-            self._encode(new[first:first + 20_000])
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-
-    def _encode(self, words: list[str]) -> None:
-        made = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        begins = np.cumsum([0, *(len(word) + 1 for word in words)])
-        places = np.fromiter((start for start, _ in made.offsets), np.int64, len(made.ids))
-        counts = np.bincount(np.searchsorted(begins, places, side="right") - 1, minlength=len(words))
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts)])
-        self.ids = np.concatenate([self.ids, np.array(made.ids, np.uint32)])
+        found = np.fromiter(map(self.known.get, words, itertools.repeat(-1)), np.int64, len(words))
+        missing = np.flatnonzero(found < 0)
+        if len(missing):
+            new = words[missing].tolist()
+            self._learn(dict.fromkeys(new))
+            found[missing] = np.fromiter(map(self.known.__getitem__, new), np.int64, len(new))
+        return found
+
+    def _learn(self, words: Iterable[str]) -> None:
+        """Words of Latin letters go straight to the model, which is much faster; the others take all steps before it."""
+        plain, others = [], []
+        for word in words:
+            (plain if self.of_letters(word) else others).append(word)
+        ids, counts = array("I"), array("q")
+        for word in "\n".join(plain).translate(self.letters).split("\n") if plain else ():
+            own = [token.id for token in self.model.tokenize(word)]
+            ids.extend(own)
+            counts.append(len(own))
+        for first in range(0, len(others), 500):
+            part = others[first:first + 500]
+            made = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
+            begins = np.cumsum([0, *(len(word) + 1 for word in part)])
+            places = np.fromiter((start for start, _ in made.offsets), np.int64, len(made.ids))
+            ids.extend(made.ids)
+            counts.extend(np.bincount(np.searchsorted(begins, places, side="right") - 1, minlength=len(part)).tolist())
+        self.known.update(zip(plain + others, itertools.count(len(self.known))))
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.array(counts, np.int64))])
+        self.ids = np.concatenate([self.ids, np.array(ids, np.uint32)])
 
 
 @lru_cache(maxsize=1)
@@ -91,10 +140,10 @@ def token_ids(docs: DataFrame, tokenizer_path: str, end_id: int, id_column: str
         known = word_ids(shared.value)
         end = np.uint32(end_id).tobytes()
         for part in text_slices(batches, limit=8 << 20):
-            apart = pc.replace_substring_regex(part["text"], r"(\pL)([.,;:!?]+\s)", r"\1 \2")
+            apart = pc.replace_substring_regex(part["text"], known.after_letter, r"\1 \2")
             offsets, words = split_words(apart, lower=False)
             words = words.dictionary_encode()
-            entry = known.places(words.dictionary.to_pylist())[words.indices.to_numpy()]
+            entry = known.places(words.dictionary)[words.indices.to_numpy()]
             sizes = np.diff(known.starts)[entry]
             flat = known.ids[spans(known.starts[entry], sizes)]
             ends = np.concatenate([[0], np.cumsum(sizes)])[offsets]
