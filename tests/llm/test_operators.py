@@ -3,6 +3,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -294,3 +295,13 @@ def test_words_keep_the_spaces_before_them():
     counts, words = piece_lattice.spaced_words(texts, splits=False)
     assert counts.tolist() == [1, 0, 1, 1, 1] and words.to_pylist() == [" a  b ", "  c   d", " \n", "  "]
     assert len(piece_lattice.spaced_words(pa.array(["", ""]))[1]) == 0
+
+
+def test_letter_runs_need_little_more_memory_than_their_result():
+    letters, texts = language.letter_table(), ["made up words " * 150] * 400
+    tracemalloc.start()
+    found, n_letters = language.letter_runs(texts, letters)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_letters.tolist() == [11 * 150] * 400 and np.allclose(np.linalg.norm(found, axis=1), 1)
+    assert most < found.nbytes + 40e6

@@ -23,6 +23,7 @@ from .words import text_slices
 
 UNKNOWN = "und"
 WIDTH = 4096
+TEXTS_AT_ONCE = 50  # counting takes some 50 bytes for each of their characters
 # Languages by family; any other language is a family of its own.
 FAMILIES = {
     "germanic": ("af", "da", "de", "en", "fy", "is", "lb", "nl", "no", "sv"),
@@ -53,19 +54,28 @@ def letter_runs(texts: list[str | None], letters: np.ndarray) -> tuple[np.ndarra
     sizes = np.array([len(text) + 1 for text in lowered], np.int64)
     codes = np.frombuffer("\n".join([*lowered, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
     kept = letters[codes]
-    codes = np.where(kept, codes, 0).astype(np.uint64)
-    owner = np.repeat(np.arange(len(texts)), sizes)
-    one, two = np.roll(codes, 1), np.roll(codes, 2)
-    one[0] = two[:2] = 0
-    counts = np.zeros(len(texts) * WIDTH)
-    key = codes
-    for before, used in ((None, kept), (one, kept | np.roll(kept, 1)), (two, kept | np.roll(kept, 1) | np.roll(kept, 2))):
-        if before is not None:
-            key = key * np.uint64(0x100000001B3) + before + np.uint64(1)
-        place = ((key * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(52)).astype(np.int64)
-        counts += np.bincount((owner * WIDTH + place)[used], minlength=len(counts))
-    found = np.sqrt(counts.reshape(len(texts), WIDTH))
-    return found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9), np.bincount(owner, kept, len(texts))
+    # Two places lead, so that every character has two before it.
+    codes = np.concatenate([np.zeros(2, np.uint32), np.where(kept, codes, np.uint32(0))])
+    kept = np.concatenate([kept.take([-2, -1], mode="wrap"), kept])
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    found, n_letters = np.empty((len(texts), WIDTH)), np.zeros(len(texts))
+    for first in range(0, len(texts), TEXTS_AT_ONCE):
+        last = min(first + TEXTS_AT_ONCE, len(texts))
+        start, stop = ends[first], ends[last]
+        owner = np.repeat(np.arange(last - first), sizes[first:last])
+        counts = np.zeros((last - first) * WIDTH)
+        key = codes[start + 2:stop + 2].astype(np.uint64)
+        used = kept[start + 2:stop + 2]
+        n_letters[first:last] = np.bincount(owner, used, last - first)
+        for back in range(3):
+            if back:
+                key = key * np.uint64(0x100000001B3) + codes[start + 2 - back:stop + 2 - back] + np.uint64(1)
+                used = used | kept[start + 2 - back:stop + 2 - back]
+            place = ((key * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(52)).astype(np.int64)
+            counts += np.bincount((owner * WIDTH + place)[used], minlength=len(counts))
+        own = np.sqrt(counts.reshape(-1, WIDTH))
+        np.divide(own, np.maximum(np.linalg.norm(own, axis=1, keepdims=True), 1e-9), out=found[first:last])
+    return found, n_letters
 
 
 def _family(language: str) -> str:
