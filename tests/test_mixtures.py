@@ -4,6 +4,7 @@ import math
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from topicmill.operators import mixtures
@@ -54,3 +55,21 @@ def test_mixtures_without_rows_and_with_too_many_tokens(spark, posts, scratch):
     with pytest.raises(ValueError):
         mixtures.vocabulary(posts, most=8)
     assert len(mixtures.vocabulary(posts, most=9)) == 9
+
+
+def test_mixtures_of_many_rows_are_found_together():
+    draw = np.random.default_rng(4)
+    topics = draw.random((50, 3)) ** 3
+    sizes = np.array([0, 3, 2000, 3, 1, 7, 3])
+    ids = draw.integers(0, 50, sizes.sum())
+    ids[-3:] = ids[:3]
+    found = np.empty((len(sizes), 3))
+    for rows, _, _, mixtures_of_rows in mixtures._mixtures(sizes, ids, topics):
+        found[rows] = mixtures_of_rows.T
+    assert found.sum(axis=1) == pytest.approx(1 + sizes)
+    assert (found[1] == found[6]).all() and (found[1] == next(mixtures._mixtures(sizes[1:2], ids[:3], topics))[3][:, 0]).all()
+    for own, tokens in zip(found, np.split(ids, np.cumsum(sizes)[:-1])):
+        share = mixtures._exp_digamma(own) * topics[tokens]
+        again = 1 / 3 + (share / share.sum(axis=1, keepdims=True)).sum(axis=0)
+        assert np.abs(again - own).sum() <= mixtures.CLOSE * (1 + len(tokens))
+    assert mixtures._exp_digamma(np.array([0.1, 1.0, 10.0])) == pytest.approx(np.exp([-10.4237549404, -0.5772156649, 2.2517525891]))
